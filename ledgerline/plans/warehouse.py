@@ -190,7 +190,8 @@ def reduce_union(parts: list[DataFrame]) -> DataFrame:
     return out
 
 
-def write_fact_upsert(store: WarehouseStore, fact: DataFrame, winners: DataFrame, version: int) -> list[tuple]:
+def write_fact_upsert(store: WarehouseStore, fact: DataFrame, winners: DataFrame, version: int,
+                      extra: list[str] | None = None) -> list[tuple]:
     """Rewrite only the fact months an upsert touches: the old and the new month of each winner.
 
     The set of touched months is bounded by the calendar (one per month), so it is collected; the
@@ -205,7 +206,7 @@ def write_fact_upsert(store: WarehouseStore, fact: DataFrame, winners: DataFrame
     in_months = key.isin(months)
     rows = merge_by_key(fact.where(in_months), winners, "txn_id")
     rows = rows.withColumn("txn_month", txn_month(F.col("timestamp")))
-    return store.write_months(rows.select(*FACT_COLS, "txn_month"), months, version)
+    return store.write_months(rows.select(*FACT_COLS, *(extra or []), "txn_month"), months, version)
 
 
 def fact_changes(stored_fact: DataFrame, feeds: Feeds, target: str = "warehouse") -> DataFrame:

@@ -32,7 +32,12 @@ FACT_TXN = _schema(
     ("amount", DecimalType(18, 2)), ("currency", StringType()), ("channel", StringType()),
     ("timestamp", TimestampNTZType()), ("status", StringType()),
 )
-TABLE_SCHEMAS = {"dim_customer": DIM_CUSTOMER, "dim_account": DIM_ACCOUNT, "fact_txn": FACT_TXN}
+DAILY_SUMMARY = _schema(
+    ("txn_day", DateType()), ("currency", StringType()), ("total_amt", DecimalType(28, 2)),
+    ("txn_cnt", LongType()), ("amt_cnt", LongType()),
+)
+TABLE_SCHEMAS = {"dim_customer": DIM_CUSTOMER, "dim_account": DIM_ACCOUNT, "fact_txn": FACT_TXN,
+                 "daily_summary": DAILY_SUMMARY}
 
 # One row per table part a committed version wrote. ``month`` is null for a whole table, the
 # ``yyyy-MM-dd`` of a fact month, or 'null' for fact rows without a timestamp; a null

@@ -34,6 +34,13 @@ def _month_key(col):
     return F.coalesce(col.cast("string"), F.lit(NULL_MONTH))
 
 
+def _with_columns(df: DataFrame, extra: list[str]) -> DataFrame:
+    for c in extra:
+        if c not in df.columns:
+            df = df.withColumn(c, F.lit(None).cast("string" if c.endswith("file") else "long"))
+    return df
+
+
 @dataclass
 class ManifestEntry:
     version: int
@@ -75,18 +82,23 @@ class WarehouseStore:
         applied = self.spark.read.schema(APPLIED_FILES).parquet(path)
         return applied.where((F.col("target") == target) & (F.col("version") <= committed)).select("file_name")
 
-    def table(self, name: str) -> DataFrame:
-        """The current rows of ``name`` (``dim_customer``, ``dim_account`` or ``fact_txn``)."""
+    def table(self, name: str, extra: list[str] | None = None) -> DataFrame:
+        """The current rows of ``name`` (``dim_customer``, ``dim_account``, ``fact_txn`` or
+        ``daily_summary``).
+
+        ``extra`` names bookkeeping columns some versions carry (null where a version lacks them).
+        """
         schema = TABLE_SCHEMAS[name]
-        cols = [f.name for f in schema.fields]
+        extra = extra or []
+        cols = [f.name for f in schema.fields] + extra
         entries = sorted((e for e in self.entries() if e.table_name == name), key=lambda e: e.version)
         wholes = [e for e in entries if e.month is None]
         if wholes:
             base_version = wholes[-1].version
-            base_df = self.spark.read.parquet(wholes[-1].location)
+            base_df = _with_columns(self.spark.read.parquet(wholes[-1].location), extra)
         else:
             base_version = -1
-            base_df = self.spark.createDataFrame([], schema)
+            base_df = _with_columns(self.spark.createDataFrame([], schema), extra)
         if name != "fact_txn":
             return base_df.select(*cols)
         overrides: dict[str, ManifestEntry] = {}
@@ -102,7 +114,7 @@ class WarehouseStore:
                 by_version.setdefault(e.version, []).append(month)
                 locations[e.version] = e.location
         for v, months in sorted(by_version.items()):
-            part = self.spark.read.parquet(locations[v])
+            part = _with_columns(self.spark.read.parquet(locations[v]), extra)
             parts.append(part.where(_month_key(F.col("txn_month")).isin(months)).select(*cols))
         return reduce(DataFrame.unionByName, parts)
 
