@@ -116,17 +116,24 @@ def standardize_transactions(feed: DataFrame, strict: bool = False) -> DataFrame
     )
 
 
-def collapse_exact_repeats(rows: DataFrame, data_cols: list[str], count_col: str | None = None) -> DataFrame:
+def collapse_exact_repeats(rows: DataFrame, data_cols: list[str], count_col: str | None = None,
+                           keep_if: Column | None = None) -> DataFrame:
     """Rows equal in every data column (nulls equal) become their first row in feed order.
 
     The first row's ``file_name`` and ``line_no`` are kept; ``count_col`` adds the group size.
     Grouping aggregates map-side, so a group holding a large share of the rows is combined before
-    the shuffle.
+    the shuffle. ``keep_if`` (a condition on data columns) keeps only the groups meeting it; it is
+    evaluated as an aggregate so the optimizer cannot push it below the parsing projection, which
+    would evaluate the parsers twice.
     """
     aggs = [F.min(source_order()).alias("_first")]
     if count_col:
         aggs.append(F.count(F.lit(1)).alias(count_col))
+    if keep_if is not None:
+        aggs.append(F.max(keep_if).alias("_keep"))
     out = rows.groupBy(*data_cols).agg(*aggs)
+    if keep_if is not None:
+        out = out.where(F.col("_keep"))
     cols = [F.col("_first.file_name").alias("file_name"), F.col("_first.line_no").alias("line_no"),
             *data_cols]
     if count_col:
@@ -151,6 +158,14 @@ def clean_accounts_strict(feed: DataFrame, customers: DataFrame) -> DataFrame:
     return join_small(rows, ids, "customer_id", "left_semi").select("file_name", "line_no", *ACCOUNT_COLS)
 
 
+def complete() -> Column:
+    """True when the id, both endpoints, the amount, the currency and the time are present."""
+    cond = F.lit(True)
+    for c in TXN_REQUIRED:
+        cond = cond & F.col(c).isNotNull()
+    return cond
+
+
 def drop_incomplete(rows: DataFrame) -> DataFrame:
     """Drop transactions missing the id, an endpoint, the amount, the currency or the time."""
     return rows.dropna(subset=TXN_REQUIRED)
@@ -159,14 +174,14 @@ def drop_incomplete(rows: DataFrame) -> DataFrame:
 def clean_transactions_strict(feed: DataFrame, accounts: DataFrame) -> DataFrame:
     """Strict transactions: collapse repeats, keep those between two clean accounts, drop incomplete.
 
-    All three steps depend only on the cleaned values, so they commute; the narrow filter runs
-    first and the exact-repeat collapse last, after the key checks have shrunk the input.
+    All three steps depend only on the cleaned values, so they commute: the key checks run first
+    (a null endpoint never matches), then the collapse, which also applies the completeness rule.
     """
-    rows = drop_incomplete(standardize_transactions(feed, strict=True))
+    rows = standardize_transactions(feed, strict=True)
     ids = accounts.select(F.col("account_id")).where(F.col("account_id").isNotNull()).distinct()
     rows = join_small(rows, ids.withColumnRenamed("account_id", "src_account_id"), "src_account_id", "left_semi")
     rows = join_small(rows, ids.withColumnRenamed("account_id", "dst_account_id"), "dst_account_id", "left_semi")
-    return collapse_exact_repeats(rows, TXN_COLS)
+    return collapse_exact_repeats(rows, TXN_COLS, keep_if=complete())
 
 
 def strict_cascade(customer_feed: DataFrame, account_feed: DataFrame, txn_feed: DataFrame):

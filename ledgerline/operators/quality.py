@@ -77,6 +77,13 @@ def violations(rows: DataFrame, entity: str, known_ids: DataFrame | None = None)
         F.lit(entity).alias("entity"), "file_name", "line_no", F.col(KEY[entity]).alias("key"), "rules")
 
 
+def split_ruled(ruled: DataFrame, entity: str) -> tuple[DataFrame, DataFrame]:
+    """Violations and accepted rows of a batch that already carries ``rules``."""
+    bad = ruled.where(F.size("rules") > 0).select(
+        F.lit(entity).alias("entity"), "file_name", "line_no", F.col(KEY[entity]).alias("key"), "rules")
+    return bad, ruled.where(F.size("rules") == 0).drop("rules")
+
+
 def accepted(rows: DataFrame, entity: str, known_ids: DataFrame | None = None) -> DataFrame:
     """The clean rows that pass every load rule, columns unchanged."""
     ruled = with_rules(rows, entity, known_ids)

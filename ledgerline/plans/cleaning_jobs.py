@@ -193,7 +193,7 @@ def run_row_count_report(spark, tables_dir):
 def run_drop_incomplete_txns(spark, tables_dir):
     """Strictly standardised transactions, repeats collapsed, without incomplete rows."""
     rows = clean.standardize_transactions(_feed(spark, tables_dir, "txn"), strict=True)
-    return clean.collapse_exact_repeats(clean.drop_incomplete(rows), clean.TXN_COLS)
+    return clean.collapse_exact_repeats(rows, clean.TXN_COLS, keep_if=clean.complete())
 
 
 def run_drop_exact_duplicates(spark, tables_dir):

@@ -1,8 +1,8 @@
 """Runnable graph jobs: the property graph built from the whole feeds, cleaned leniently.
 
-The three clean inputs are written once to the shared folder and read back, because every node
-and edge table reads them again; the graph tables are then plain projections, distincts and
-semi joins of those clean tables.
+Node and edge tables are projections, distincts, last-row aggregates and semi joins of the three
+clean inputs. A full build writes the clean inputs once and reads them back, since it runs one
+write per node and edge table; single-table jobs compute straight from the feeds.
 """
 
 from __future__ import annotations
@@ -23,20 +23,23 @@ from ledgerline.sources.tables import read_feed
 
 
 def clean_inputs(spark: SparkSession, tables_dir: str, base: str | None = None):
-    """Clean customers, lenient clean accounts and transactions, written once and read back."""
+    """Clean customers, lenient clean accounts and transactions.
+
+    With ``base`` they are written there once and read back, for jobs that run several actions
+    over them; a single query needs no copy, since Spark reuses identical shuffles within a plan.
+    """
     session.configure(spark)
-    base = base or session.run_dir(spark, "graph-input")
-    customers = materialize(spark, clean.clean_customers(read_feed(spark, tables_dir, "customer")),
-                            f"{base}/customers")
-    accounts = materialize(spark, clean.clean_accounts_lenient(read_feed(spark, tables_dir, "account")),
-                           f"{base}/accounts")
-    txns = materialize(spark, clean.clean_transactions_lenient(read_feed(spark, tables_dir, "txn")),
-                       f"{base}/txns")
-    return customers, accounts, txns
+    customers = clean.clean_customers(read_feed(spark, tables_dir, "customer"))
+    accounts = clean.clean_accounts_lenient(read_feed(spark, tables_dir, "account"))
+    txns = clean.clean_transactions_lenient(read_feed(spark, tables_dir, "txn"))
+    if base is None:
+        return customers, accounts, txns
+    return (materialize(spark, customers, f"{base}/customers"), materialize(spark, accounts, f"{base}/accounts"),
+            materialize(spark, txns, f"{base}/txns"))
 
 
-def graph_of(spark: SparkSession, tables_dir: str) -> g.PropertyGraph:
-    return g.build_graph(*clean_inputs(spark, tables_dir))
+def graph_of(spark: SparkSession, tables_dir: str, base: str | None = None) -> g.PropertyGraph:
+    return g.build_graph(*clean_inputs(spark, tables_dir, base))
 
 
 def write_graph(spark: SparkSession, graph: g.PropertyGraph, base: str) -> g.PropertyGraph:
@@ -53,7 +56,7 @@ def write_graph(spark: SparkSession, graph: g.PropertyGraph, base: str) -> g.Pro
 def built_graph(spark: SparkSession, tables_dir: str) -> tuple[g.PropertyGraph, str]:
     """Build and write the whole graph; record every delivered file as applied to the graph."""
     base = session.run_dir(spark, "graph")
-    written = write_graph(spark, graph_of(spark, tables_dir), base)
+    written = write_graph(spark, graph_of(spark, tables_dir, f"{base}/clean"), base)
     landing = feeds_of(spark, tables_dir).landing_files
     (landing.select("file_name").distinct().withColumn("target", F.lit("graph"))
      .write.mode("overwrite").parquet(f"{base}/applied"))

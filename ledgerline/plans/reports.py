@@ -73,7 +73,7 @@ def daily_totals(fact: DataFrame, with_amount_count: bool = False) -> DataFrame:
 
 def report_order(df: DataFrame) -> DataFrame:
     """Day ascending, row count descending, then currency ascending with nulls last."""
-    return df.orderBy(F.col("txn_day").asc(), F.col("txn_cnt").desc(), F.col("currency").asc_nulls_last())
+    return df.orderBy(F.col("txn_day").asc_nulls_last(), F.col("txn_cnt").desc(), F.col("currency").asc_nulls_last())
 
 
 def daily_rollup(fact: DataFrame) -> DataFrame:

@@ -19,6 +19,7 @@ from ledgerline.operators import clean, quality
 from ledgerline.operators.partitions import txn_month
 from ledgerline.operators.upsert import change_rows, last_per_key, merge_by_key
 from ledgerline.sources.schemas import DIM_ACCOUNT, FACT_TXN
+from ledgerline.sources.sinks import materialize
 from ledgerline.sources.store import NULL_MONTH, WarehouseStore
 from ledgerline.sources.tables import feed_rows, file_batches, join_small
 
@@ -100,6 +101,15 @@ class LoadResult:
     rejects: DataFrame | None = None
 
 
+def staged(spark: SparkSession, store: WarehouseStore, version: int, batch: DataFrame, entity: str,
+           known: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """Evaluate the load rules of a clean batch once, write it as the staged clean batch, and
+    split it into violations and accepted rows (both read the written batch)."""
+    ruled = materialize(spark, quality.with_rules(batch, entity, known),
+                        f"{store.root}/staging/v={version}/{entity}")
+    return quality.split_ruled(ruled, entity)
+
+
 def _winner_counts(stored: DataFrame, winners: DataFrame, key: str) -> tuple[int, int]:
     stored_keys = stored.select(key).withColumn("_stored", F.lit(1))
     row = (winners.select(key).join(stored_keys, key, "left")
@@ -127,8 +137,8 @@ def load_pending(spark: SparkSession, store: WarehouseStore, feeds: Feeds,
     customers = store.table("dim_customer")
     if "customer" in entities:
         batch = customer_batch(pending_rows(feeds.customer, pending, "customer"))
-        rej = quality.violations(batch, "customer")
-        winners = customer_dim_rows(quality.accepted(batch, "customer"))
+        rej, ok = staged(spark, store, version, batch, "customer")
+        winners = customer_dim_rows(ok)
         n_ins, n_upd = _winner_counts(customers, winners, "customer_id")
         n_before = customers.count()
         entry = store.write_whole("dim_customer", merge_by_key(customers, winners, "customer_id"), version)
@@ -142,8 +152,8 @@ def load_pending(spark: SparkSession, store: WarehouseStore, feeds: Feeds,
     if "account" in entities:
         batch = clean.clean_accounts_lenient(pending_rows(feeds.account, pending, "account"))
         known = quality.known_customer_ids(customers)
-        rej = quality.violations(batch, "account", known)
-        winners = account_winners(quality.accepted(batch, "account", known))
+        rej, ok = staged(spark, store, version, batch, "account", known)
+        winners = account_winners(ok)
         n_ins, n_upd = _winner_counts(accounts, winners, "account_id")
         n_before = accounts.count()
         entry = store.write_whole("dim_account", merge_by_key(accounts, winners, "account_id"), version)
@@ -156,8 +166,8 @@ def load_pending(spark: SparkSession, store: WarehouseStore, feeds: Feeds,
     fact = store.table("fact_txn")
     if "txn" in entities:
         batch = txn_batch(pending_rows(feeds.txn, pending, "txn"))
-        rej = quality.violations(batch, "txn")
-        winners = txn_winners(quality.accepted(batch, "txn"))
+        rej, ok = staged(spark, store, version, batch, "txn")
+        winners = materialize(spark, txn_winners(ok), f"{store.root}/staging/v={version}/txn_winners")
         n_ins, n_upd = _winner_counts(fact, winners, "txn_id")
         n_before = fact.count()
         manifest += write_fact_upsert(store, fact, winners, version)
