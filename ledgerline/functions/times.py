@@ -8,7 +8,7 @@ lenient profile keeps the written wall clock, the UTC profile subtracts the writ
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions.text import strip
@@ -31,17 +31,33 @@ _OFFSET = r"([+-])([0-9]{1,2}):([0-9]{2})$"
 BIRTH_DATE_FORMATS = ["yyyy-M-d", "M/d/yyyy", "yyyyMMdd"]
 
 
-def _wall_clock(text: Column) -> Column:
-    """The written wall clock of any accepted form, or null.
-
-    The form is classified once, the digit runs are taken out once, and each field is picked
-    from its position for that form, so a single ``try_make_timestamp_ntz`` builds the value.
-    """
-    form = (F.when(text.rlike(ISO_DATETIME), 1).when(text.rlike(ISO_DATE), 2)
+def _form(text: Column) -> Column:
+    """Which accepted form ``text`` has (1 to 6), or null."""
+    return (F.when(text.rlike(ISO_DATETIME), 1).when(text.rlike(ISO_DATE), 2)
             .when(text.rlike(US_DATETIME), 3).when(text.rlike(US_DATE), 4)
             .when(text.rlike(YMD_SLASH_DATETIME), 5).when(text.rlike(US_DASH_DATE), 6))
-    parts = F.regexp_extract_all(text, F.lit("[0-9]+"), 0)
 
+
+def _digit_runs(text: Column) -> Column:
+    return F.regexp_extract_all(text, F.lit("[0-9]+"), 0)
+
+
+def _offset_seconds(text: Column, form: Column) -> Column:
+    """Seconds east of UTC written after an ISO date-time (0 for ``Z`` or none)."""
+    sign = F.regexp_extract(text, _OFFSET, 1)
+    hours = F.regexp_extract(text, _OFFSET, 2)
+    minutes = F.regexp_extract(text, _OFFSET, 3)
+    return F.when((form == 1) & (sign != ""),
+                  (hours.cast("int") * 3600 + minutes.cast("int") * 60) * F.when(sign == "-", -1).otherwise(1)
+                  ).otherwise(0)
+
+
+def _stamp(form: Column, parts: Column) -> Column:
+    """The wall clock from a form number and the digit runs of the text, or null.
+
+    Each field is picked from its position for that form, so a single
+    ``try_make_timestamp_ntz`` builds the value.
+    """
     def at(i: int) -> Column:
         return F.try_element_at(parts, F.lit(i)).cast("int")
 
@@ -57,10 +73,14 @@ def _wall_clock(text: Column) -> Column:
     return F.when(valid, F.try_make_timestamp_ntz(year, month, day, hour, minute, second))
 
 
+def _epoch() -> Column:
+    return F.make_timestamp_ntz(F.lit(1970), F.lit(1), F.lit(1), F.lit(0), F.lit(0), F.lit(0))
+
+
 def timestamp_lenient(c: Column) -> Column:
     """Wall clock to whole seconds with any offset ignored; missing or unreadable gives the epoch."""
-    return F.coalesce(_wall_clock(strip(c)), F.make_timestamp_ntz(F.lit(1970), F.lit(1), F.lit(1),
-                                                                  F.lit(0), F.lit(0), F.lit(0)))
+    text = strip(c)
+    return F.coalesce(_stamp(_form(text), _digit_runs(text)), _epoch())
 
 
 def timestamp_utc(c: Column) -> Column:
@@ -69,14 +89,27 @@ def timestamp_utc(c: Column) -> Column:
     Unreadable text gives null.
     """
     text = strip(c)
-    sign = F.regexp_extract(text, _OFFSET, 1)
-    hours = F.regexp_extract(text, _OFFSET, 2)
-    minutes = F.regexp_extract(text, _OFFSET, 3)
-    offset_seconds = F.when(
-        text.rlike(ISO_DATETIME) & (sign != ""),
-        (hours.cast("int") * 3600 + minutes.cast("int") * 60) * F.when(sign == "-", -1).otherwise(1),
-    ).otherwise(0)
-    return F.timestamp_add("SECOND", -offset_seconds, _wall_clock(text))
+    form = _form(text)
+    return F.timestamp_add("SECOND", -_offset_seconds(text, form), _stamp(form, _digit_runs(text)))
+
+
+def with_parsed_time(df: DataFrame, source: str, target: str, utc: bool = False) -> DataFrame:
+    """``df`` with ``target`` parsed from the text column ``source`` (lenient or UTC profile).
+
+    Same result as :func:`timestamp_lenient` / :func:`timestamp_utc`, computed in stages: the
+    stripped text, its form and its digit runs are each evaluated once per row as intermediate
+    columns (the optimizer keeps a costly expression that is used several times in its own
+    projection) instead of once per branch that mentions them.
+    """
+    t, f, p = f"_{target}_text", f"_{target}_form", f"_{target}_parts"
+    staged = df.withColumn(t, strip(F.col(source)))
+    staged = staged.withColumn(f, _form(F.col(t))).withColumn(p, _digit_runs(F.col(t)))
+    stamp = _stamp(F.col(f), F.col(p))
+    if utc:
+        value = F.timestamp_add("SECOND", -_offset_seconds(F.col(t), F.col(f)), stamp)
+    else:
+        value = F.coalesce(stamp, _epoch())
+    return staged.withColumn(target, value).drop(t, f, p)
 
 
 def parse_birth_date(c: Column) -> Column:

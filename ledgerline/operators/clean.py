@@ -28,9 +28,8 @@ from ledgerline.functions import (
     currency_strict,
     parse_amount,
     parse_birth_date,
-    timestamp_lenient,
-    timestamp_utc,
     upper_code,
+    with_parsed_time,
 )
 from ledgerline.sources.tables import join_small
 
@@ -85,8 +84,7 @@ def clean_customers(feed: DataFrame, keep_first_row: bool = False) -> DataFrame:
 def standardize_accounts(feed: DataFrame, strict: bool = False) -> DataFrame:
     """Per-row account standardisation. Strict relabels currencies and converts times to UTC."""
     currency = currency_strict(F.col("currency")) if strict else currency_lenient_account(F.col("currency"))
-    opened = timestamp_utc(F.col("opened_at")) if strict else timestamp_lenient(F.col("opened_at"))
-    return feed.select(
+    rows = feed.select(
         "file_name", "line_no",
         upper_code("account_id").alias("account_id"),
         upper_code("customer_id").alias("customer_id"),
@@ -94,16 +92,17 @@ def standardize_accounts(feed: DataFrame, strict: bool = False) -> DataFrame:
         currency.alias("currency"),
         parse_amount(F.col("balance")).alias("balance"),
         clean_status("status").alias("status"),
-        opened.alias("opened_at"),
+        F.col("opened_at").alias("_opened_text"),
         upper_code("branch_id").alias("branch_id"),
     )
+    return with_parsed_time(rows, "_opened_text", "opened_at", utc=strict).select("file_name", "line_no",
+                                                                                  *ACCOUNT_COLS)
 
 
 def standardize_transactions(feed: DataFrame, strict: bool = False) -> DataFrame:
     """Per-row transaction standardisation, before any de-duplication."""
     currency = currency_strict(F.col("currency")) if strict else currency_lenient_txn(F.col("currency"))
-    ts = timestamp_utc(F.col("ts")) if strict else timestamp_lenient(F.col("ts"))
-    return feed.select(
+    rows = feed.select(
         "file_name", "line_no",
         upper_code("txn_id").alias("txn_id"),
         upper_code("src_account_id").alias("src_account_id"),
@@ -111,9 +110,10 @@ def standardize_transactions(feed: DataFrame, strict: bool = False) -> DataFrame
         parse_amount(F.col("amount")).alias("amount"),
         currency.alias("currency"),
         upper_code("channel").alias("channel"),
-        ts.alias("ts"),
+        F.col("ts").alias("_ts_text"),
         upper_code("status").alias("status"),
     )
+    return with_parsed_time(rows, "_ts_text", "ts", utc=strict).select("file_name", "line_no", *TXN_COLS)
 
 
 def collapse_exact_repeats(rows: DataFrame, data_cols: list[str], count_col: str | None = None,

@@ -23,9 +23,8 @@ from ledgerline.functions import (
     currency_strict,
     parse_amount,
     parse_birth_date,
-    timestamp_lenient,
-    timestamp_utc,
     upper_code,
+    with_parsed_time,
 )
 from ledgerline.operators import clean
 from ledgerline.sources.sinks import materialize, write_dated_batches
@@ -116,12 +115,14 @@ def run_parse_birth_date(spark, tables_dir):
 
 def run_timestamp_lenient(spark, tables_dir):
     """Transaction times as wall clocks; unreadable ones become the epoch."""
-    return _per_row(spark, tables_dir, "txn", ts=timestamp_lenient(F.col("ts")))
+    rows = _per_row(spark, tables_dir, "txn", _ts_text=F.col("ts"))
+    return with_parsed_time(rows, "_ts_text", "ts").select("file_name", "line_no", "ts")
 
 
 def run_timestamp_utc(spark, tables_dir):
     """Transaction times converted to UTC; unreadable ones are null."""
-    return _per_row(spark, tables_dir, "txn", ts=timestamp_utc(F.col("ts")))
+    rows = _per_row(spark, tables_dir, "txn", _ts_text=F.col("ts"))
+    return with_parsed_time(rows, "_ts_text", "ts", utc=True).select("file_name", "line_no", "ts")
 
 
 def run_clean_customers(spark, tables_dir):

@@ -46,9 +46,22 @@ def feed_rows(raw: DataFrame, entity: str) -> DataFrame:
     return raw.select(F.col("file_name"), F.col("line_no").cast("long"), *fields)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the cluster has task slots.
+
+    Parsing feed text is CPU-bound; a file with few row groups would otherwise be parsed by a few
+    tasks while the other cores idle. A large input already has more splits than slots, and is
+    left as it is.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
+
+
 def read_feed(spark: SparkSession, tables_dir: str, entity: str) -> DataFrame:
     """The feed of ``entity`` ('customer', 'account' or 'txn') with null tokens applied."""
-    return feed_rows(read_table(spark, tables_dir, FEED_TABLE[entity]), entity)
+    return feed_rows(spread(read_table(spark, tables_dir, FEED_TABLE[entity])), entity)
 
 
 def file_batches(landing_files: DataFrame) -> DataFrame:
