@@ -55,6 +55,7 @@ class WarehouseStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._entries: list[ManifestEntry] | None = None
 
     # ----- reading -------------------------------------------------------------------------
     def _exists(self, path: str) -> bool:
@@ -64,11 +65,12 @@ class WarehouseStore:
         return fs.exists(hpath)
 
     def entries(self) -> list[ManifestEntry]:
-        path = f"{self.root}/manifest"
-        if not self._exists(path):
-            return []
-        rows = self.spark.read.schema(MANIFEST).parquet(path).collect()
-        return [ManifestEntry(r.version, r.table_name, r.month, r.location) for r in rows]
+        """Committed manifest rows. Read once, then kept current by this (single) writer."""
+        if self._entries is None:
+            path = f"{self.root}/manifest"
+            rows = self.spark.read.schema(MANIFEST).parquet(path).collect() if self._exists(path) else []
+            self._entries = [ManifestEntry(r.version, r.table_name, r.month, r.location) for r in rows]
+        return list(self._entries)
 
     def version(self) -> int:
         return max((e.version for e in self.entries()), default=-1)
@@ -167,5 +169,7 @@ class WarehouseStore:
         self._write_manifest(version, rows)
 
     def _write_manifest(self, version: int, rows: list[tuple]) -> None:
+        current = self.entries()
         (self.spark.createDataFrame(rows, MANIFEST).coalesce(1)
          .write.mode("overwrite").parquet(f"{self.root}/manifest/v={version}"))
+        self._entries = current + [ManifestEntry(*r) for r in rows]
