@@ -141,9 +141,14 @@ def collapse_exact_repeats(rows: DataFrame, data_cols: list[str], count_col: str
     return out.select(*cols)
 
 
-def clean_accounts_lenient(feed: DataFrame) -> DataFrame:
-    """Every account row standardised; duplicates, orphans and unknown currencies stay."""
-    return standardize_accounts(feed, strict=False)
+def clean_accounts_lenient(feed: DataFrame, dedupe: bool = False) -> DataFrame:
+    """Every account row standardised; duplicates, orphans and unknown currencies stay.
+
+    Duplicates do no harm downstream (an upsert keeps one row per key); ``dedupe=True`` collapses
+    rows identical after cleaning to their first occurrence.
+    """
+    rows = standardize_accounts(feed, strict=False)
+    return collapse_exact_repeats(rows, ACCOUNT_COLS) if dedupe else rows
 
 
 def clean_transactions_lenient(feed: DataFrame) -> DataFrame:

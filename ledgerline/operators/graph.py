@@ -80,8 +80,24 @@ def qualifying_txns(txns: DataFrame, account_ids: DataFrame) -> DataFrame:
                       "left_semi")
 
 
-def build_graph(customers: DataFrame, accounts: DataFrame, txns: DataFrame) -> PropertyGraph:
-    """All node and edge tables of the graph (lazy DataFrames)."""
+def latest_rows(rows: DataFrame, key: str) -> DataFrame:
+    """Only the last row in feed order of each non-null key (all columns kept)."""
+    cols = [c for c in rows.columns if c != key]
+    return last_per_key(rows, key, [key, *cols]).select(*rows.columns)
+
+
+def build_graph(customers: DataFrame, accounts: DataFrame, txns: DataFrame,
+                replace_edges: bool = False) -> PropertyGraph:
+    """All node and edge tables of the graph (lazy DataFrames).
+
+    By default edges accumulate over every row of a key. With ``replace_edges`` an account's and a
+    transaction's edges come from its last row only, so a changed owner, opening time, branch,
+    currency or endpoint replaces the old edge.
+    """
+    all_txns = txns
+    if replace_edges:
+        accounts = latest_rows(accounts, "account_id")
+        txns = latest_rows(txns, "txn_id")
     customer = customers.select("customer_id", "name", "dob", F.col("kyc_status").alias("kyc"), "email", "phone",
                                 "address")
     account = last_per_key(accounts, "account_id", ["account_id", "type", "currency", "status"])
@@ -104,7 +120,7 @@ def build_graph(customers: DataFrame, accounts: DataFrame, txns: DataFrame) -> P
     branch = _ids(opened_at, "branch_id")
     in_country = customers.where(F.col("country").isNotNull()).select("customer_id", "country")
     country = _ids(in_country, "country")
-    channel = _ids(txns, "channel")
+    channel = _ids(all_txns, "channel")
     txn_ids = transaction.select("txn_id")
     stored_rows = join_small(txns.where(F.col("txn_id").isNotNull()), txn_ids, "txn_id", "left_semi")
     via_channel = stored_rows.where(F.col("channel").isNotNull()).select("txn_id", "channel").distinct()

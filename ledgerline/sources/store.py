@@ -149,12 +149,24 @@ class WarehouseStore:
         loc = self.location("fact_txn", version)
         (df.hint("rebalance", "txn_month").sortWithinPartitions("txn_month", "timestamp")
          .write.mode("overwrite").partitionBy("txn_month").parquet(loc))
-        present = set()
-        if self._exists(loc):
-            written = self.spark.read.parquet(loc)
-            present = {r[0] for r in written.select(_month_key(F.col("txn_month"))).distinct().collect()}
+        present = self._partition_values(loc, "txn_month")
         return [(version, "fact_txn", m, loc if m in present else None) for m in months]
 
+    def _partition_values(self, path: str, column: str) -> set[str]:
+        """Values of ``column`` that have a partition folder under ``path`` (a listing, no scan)."""
+        if not self._exists(path):
+            return set()
+        jvm = self.spark.sparkContext._jvm
+        hpath = jvm.org.apache.hadoop.fs.Path(path)
+        fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        values = set()
+        for status in fs.listStatus(hpath):
+            name = status.getPath().getName()
+            if status.isDirectory() and name.startswith(f"{column}="):
+                value = jvm.org.apache.hadoop.fs.Path(name).getName().split("=", 1)[1]
+                values.add(NULL_MONTH if value == "__HIVE_DEFAULT_PARTITION__" else value)
+        return values
+
     def write_quarantine(self, rejects: DataFrame, version: int) -> str:
         loc = f"{self.root}/quarantine/v={version}"
         rejects.write.mode("overwrite").parquet(loc)

@@ -63,3 +63,26 @@ def test_reports(spark):
     assert top == {"C-1": "60.00", "C-2": "0.00"}
     assert keys(g.multi_country_accounts(graph), "account_id", "n_countries") == [("A-3", 2)]
     assert g.vertices(graph).count() == 2 + 3 + 2 + 3 + 2 + 3 + 2
+
+
+def test_replace_edges_keeps_only_latest(spark):
+    # made-up feeds: account A-1 changes owner and opening time; T-1 is re-sent with a new endpoint
+    customers = spark.createDataFrame([("c", 2, "C-1", "ann", None, None, None, None, None, None),
+                                       ("c", 3, "C-2", "bob", None, None, None, None, None, None)], CUSTOMER)
+    accounts = spark.createDataFrame([
+        ("a", 2, "A-1", "C-1", "checking", "USD", "1", "active", "2021-01-01", "B-1"),
+        ("a", 3, "A-1", "C-2", "checking", "EUR", "1", "active", "2022-01-01", "B-2"),
+        ("a", 4, "A-2", "C-1", "loan", "USD", "1", "active", "2021-01-01", None),
+        ("a", 5, "A-3", "C-1", "loan", "USD", "1", "active", "2021-01-01", None)], ACCOUNT)
+    txns = spark.createDataFrame([
+        ("t", 2, "T-1", "A-1", "A-2", "10", "USD", "ATM", "2021-02-01T00:00:00", "ok"),
+        ("t", 3, "T-1", "A-1", "A-3", "10", "USD", "ATM", "2021-02-01T00:00:00", "ok")], TXN)
+    args = (clean.clean_customers(feed_rows(customers, "customer")),
+            clean.clean_accounts_lenient(feed_rows(accounts, "account")),
+            clean.clean_transactions_lenient(feed_rows(txns, "txn")))
+    kept = g.build_graph(*args)
+    replaced = g.build_graph(*args, replace_edges=True)
+    assert len(keys(kept.owns, "customer_id", "account_id")) == 4
+    assert keys(replaced.owns, "customer_id", "account_id") == [("C-1", "A-2"), ("C-1", "A-3"), ("C-2", "A-1")]
+    assert keys(replaced.to, "txn_id", "dst_account_id") == [("T-1", "A-3")]
+    assert keys(replaced.uses_currency, "account_id", "currency") == [("A-1", "EUR"), ("A-2", "USD"), ("A-3", "USD")]
