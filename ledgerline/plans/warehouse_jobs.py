@@ -198,11 +198,16 @@ def run_star_schema_build(spark, tables_dir):
 
 
 # ----- daily summary -------------------------------------------------------------------------
+def _fact_path(tables_dir: str) -> str:
+    return f"{tables_dir.rstrip('/')}/wh_txn.parquet"
+
+
 def run_summary_build(spark, tables_dir):
-    """Build and store the daily summary of the stored fact; returns it as read back."""
+    """Build and store the daily summary of the stored fact, with the fact version it reflects."""
     path = f"{session.run_dir(spark, 'summary')}/summary"
-    summary.write_summary(summary.build_summary(_t(spark, tables_dir, "wh_txn")), path)
-    return spark.read.parquet(path).select(*summary.SUMMARY_COLS)
+    version = summary.fact_version(spark, _fact_path(tables_dir))
+    summary.store_summary(spark, _t(spark, tables_dir, "wh_txn"), path, version)
+    return spark.read.parquet(f"{path}/data").select(*summary.SUMMARY_COLS)
 
 
 def run_change_capture(spark, tables_dir):
@@ -211,20 +216,22 @@ def run_change_capture(spark, tables_dir):
 
 
 def run_summary_refresh(spark, tables_dir):
-    """The stored summary refreshed with the pending upsert's signed changes."""
+    """The stored summary refreshed once with the pending upsert's signed changes."""
     fact = _t(spark, tables_dir, "wh_txn")
-    base = session.run_dir(spark, "summary-refresh")
-    built = materialize(spark, summary.build_summary(fact), f"{base}/v=0")
-    changes = warehouse.fact_changes(fact, feeds_of(spark, tables_dir))
-    refreshed = summary.refresh_summary(built, changes)
-    summary.write_summary(refreshed, f"{base}/v=1")
-    return spark.read.parquet(f"{base}/v=1").select(*summary.SUMMARY_COLS)
+    path = f"{session.run_dir(spark, 'summary-refresh')}/summary"
+    summary.store_summary(spark, fact, path, summary.fact_version(spark, _fact_path(tables_dir)))
+    feeds = feeds_of(spark, tables_dir)
+    pending = warehouse.pending_files(feeds.landing_files, feeds.loaded_files, WAREHOUSE).where(
+        F.col("entity") == "txn")
+    batch = summary.batch_id([r[0] for r in pending.select("file_name").collect()])
+    changes = materialize(spark, warehouse.fact_changes(fact, feeds), f"{path}/changes/{batch[:16]}")
+    return summary.refresh_stored(spark, path, changes, batch, fact_version="after:" + batch)
 
 
 def run_summary_read(spark, tables_dir):
     """The daily report answered from a current summary of the stored fact."""
     fact = _t(spark, tables_dir, "wh_txn")
     path = f"{session.run_dir(spark, 'summary-read')}/summary"
-    version = summary.fact_version(spark, f"{tables_dir.rstrip('/')}/wh_txn.parquet")
+    version = summary.fact_version(spark, _fact_path(tables_dir))
     summary.store_summary(spark, fact, path, version)
     return summary.read_report(spark, fact, path, version)
