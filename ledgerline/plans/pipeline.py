@@ -33,7 +33,8 @@ def run_batch(spark: SparkSession, feeds: warehouse.Feeds, store: WarehouseStore
     state: dict = {}
 
     def clean_step():
-        pending = warehouse.pending_files(feeds.landing_files, feeds.loaded_files, "warehouse")
+        pending = warehouse.PendingFiles(warehouse.pending_files(feeds.landing_files, feeds.loaded_files,
+                                                                 "warehouse"))
         base = f"{work_dir}/clean"
         state["customers"] = materialize(
             spark, clean.clean_customers(warehouse.pending_rows(feeds.customer, pending, "customer")),
@@ -63,7 +64,7 @@ def run_batch(spark: SparkSession, feeds: warehouse.Feeds, store: WarehouseStore
                          for r in res.report.collect())
 
     def retire_step():
-        (state["pending"].select("file_name").withColumn("target", F.lit("graph"))
+        (state["pending"].names().withColumn("target", F.lit("graph"))
          .write.mode("overwrite").parquet(f"{work_dir}/graph/applied"))
         return f"files={state['pending'].count()}"
 

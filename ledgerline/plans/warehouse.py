@@ -21,7 +21,7 @@ from ledgerline.operators.upsert import change_rows, last_per_key, merge_by_key
 from ledgerline.sources.schemas import DIM_ACCOUNT, FACT_TXN
 from ledgerline.sources.sinks import materialize
 from ledgerline.sources.store import NULL_MONTH, WarehouseStore
-from ledgerline.sources.tables import feed_rows, file_batches, join_small
+from ledgerline.sources.tables import BROADCAST_ROW_LIMIT, feed_rows, file_batches, spread
 
 ENTITIES = ("customer", "account", "txn")
 TABLE_OF = {"customer": "dim_customer", "account": "dim_account", "txn": "fact_txn"}
@@ -42,10 +42,34 @@ def pending_files(landing_files: DataFrame, loaded_files: DataFrame, target: str
     return file_batches(landing_files).join(loaded, "file_name", "left_anti")
 
 
-def pending_rows(feed: DataFrame, pending: DataFrame, entity: str) -> DataFrame:
+class PendingFiles:
+    """The files still pending for a target, per entity.
+
+    This is manifest metadata (one row per delivered file), so it is computed once and read to
+    the driver; each feed is then filtered by a semi join with a broadcast list of known size.
+    """
+
+    def __init__(self, pending: DataFrame):
+        self.spark = pending.sparkSession
+        self.by_entity: dict[str, list[str]] = {}
+        for row in pending.select("entity", "file_name").collect():
+            self.by_entity.setdefault(row["entity"], []).append(row["file_name"])
+
+    def names(self, entity: str | None = None) -> DataFrame:
+        """File names of one entity (or all) as a DataFrame."""
+        chosen = self.by_entity.get(entity, []) if entity else [n for v in self.by_entity.values() for n in v]
+        return self.spark.createDataFrame([(n,) for n in chosen], "file_name string")
+
+    def count(self, entity: str | None = None) -> int:
+        return len(self.by_entity.get(entity, [])) if entity else sum(map(len, self.by_entity.values()))
+
+
+def pending_rows(feed: DataFrame, pending: PendingFiles, entity: str) -> DataFrame:
     """Feed rows of the pending files of ``entity`` (text, null tokens applied)."""
-    names = pending.where(F.col("entity") == entity).select("file_name")
-    return join_small(feed_rows(feed, entity), names, "file_name", "left_semi")
+    names = pending.names(entity)
+    if pending.count(entity) <= BROADCAST_ROW_LIMIT:
+        names = F.broadcast(names)
+    return feed_rows(spread(feed), entity).join(names, "file_name", "left_semi")
 
 
 # ----- batch preparation (pure) ------------------------------------------------------------
@@ -127,7 +151,8 @@ def load_pending(spark: SparkSession, store: WarehouseStore, feeds: Feeds,
     """
     applied = store.applied_files(target).withColumn("target", F.lit(target))
     loaded = feeds.loaded_files.select("file_name", "target").unionByName(applied)
-    pending = pending_files(feeds.landing_files, loaded, target).where(F.col("entity").isin(list(entities)))
+    pending = PendingFiles(pending_files(feeds.landing_files, loaded, target)
+                           .where(F.col("entity").isin(list(entities))))
     version = store.version() + 1
     manifest: list[tuple] = []
     rejects: list[DataFrame] = []
@@ -185,7 +210,7 @@ def load_pending(spark: SparkSession, store: WarehouseStore, feeds: Feeds,
     for entity, n_before, n_ins, n_upd, rej in report:
         n_rej = all_rejects.where(F.col("entity") == entity).count() if all_rejects is not None else 0
         rows.append((entity, n_before, n_ins, n_upd, n_rej, n_before + n_ins))
-    store.record_applied(pending.select("file_name"), target, version)
+    store.record_applied(pending.names(), target, version)
     store.commit(version, manifest)
     tables["fact_txn"] = store.table("fact_txn")
     report_df = spark.createDataFrame(
@@ -221,7 +246,7 @@ def write_fact_upsert(store: WarehouseStore, fact: DataFrame, winners: DataFrame
 
 def fact_changes(stored_fact: DataFrame, feeds: Feeds, target: str = "warehouse") -> DataFrame:
     """Signed change rows the pending transaction files would make to the stored fact."""
-    pending = pending_files(feeds.landing_files, feeds.loaded_files, target)
+    pending = PendingFiles(pending_files(feeds.landing_files, feeds.loaded_files, target))
     batch = txn_batch(pending_rows(feeds.txn, pending, "txn"))
     winners = txn_winners(quality.accepted(batch, "txn"))
     return change_rows(stored_fact, winners)
@@ -229,18 +254,21 @@ def fact_changes(stored_fact: DataFrame, feeds: Feeds, target: str = "warehouse"
 
 def upserted_fact(stored_fact: DataFrame, feeds: Feeds, target: str = "warehouse") -> DataFrame:
     """The fact after merging the pending transaction files (no write)."""
-    pending = pending_files(feeds.landing_files, feeds.loaded_files, target)
+    pending = PendingFiles(pending_files(feeds.landing_files, feeds.loaded_files, target))
     batch = txn_batch(pending_rows(feeds.txn, pending, "txn"))
     winners = txn_winners(quality.accepted(batch, "txn"))
     return merge_by_key(stored_fact.select(*FACT_COLS), winners, "txn_id")
 
 
-def load_rejects(feeds: Feeds, stored_customers: DataFrame, target: str = "warehouse") -> DataFrame:
+def load_rejects(feeds: Feeds, stored_customers: DataFrame, target: str = "warehouse",
+                 stage_dir: str | None = None) -> DataFrame:
     """Pending clean rows that break a load rule, each with its rules and an ``is_first`` flag.
 
     Known customers for the owner rule are the stored ones and those of the pending batch.
+    Flagging reads the rejects twice (the earliest row per entity, then every row); with
+    ``stage_dir`` they are written there once and both passes read the written copy.
     """
-    pending = pending_files(feeds.landing_files, feeds.loaded_files, target)
+    pending = PendingFiles(pending_files(feeds.landing_files, feeds.loaded_files, target))
     customers = customer_batch(pending_rows(feeds.customer, pending, "customer"))
     known = quality.known_customer_ids(stored_customers, customers)
     accounts = clean.clean_accounts_lenient(pending_rows(feeds.account, pending, "account"))
@@ -248,5 +276,7 @@ def load_rejects(feeds: Feeds, stored_customers: DataFrame, target: str = "wareh
     rejects = reduce_union([quality.violations(customers, "customer"),
                             quality.violations(accounts, "account", known),
                             quality.violations(txns, "txn")])
+    if stage_dir is not None:
+        rejects = materialize(feeds.txn.sparkSession, rejects, stage_dir)
     return quality.flag_first(rejects)
 

@@ -159,7 +159,8 @@ def run_check_foreign_keys(spark, tables_dir):
 
 def run_load_rejects(spark, tables_dir):
     """Pending clean rows that cannot be loaded, with their rules and the first per entity."""
-    return warehouse.load_rejects(feeds_of(spark, tables_dir), _t(spark, tables_dir, "wh_customer"))
+    return warehouse.load_rejects(feeds_of(spark, tables_dir), _t(spark, tables_dir, "wh_customer"),
+                                  stage_dir=f"{session.run_dir(spark, 'rejects')}/staged")
 
 
 # ----- loads --------------------------------------------------------------------------------
