@@ -65,6 +65,7 @@ def test_exact_repeats_collapse_to_first(spark, small_dir):
 
 
 def test_repeats_differing_only_in_case_are_one(spark):
+    # made-up transaction rows for the test
     rows = [("f", 2, "t-1", "a-1", "a-2", "5", "usd", "atm", "2021-01-01T00:00:00", "ok"),
             ("f", 3, " T-1 ", "A-1", "A-2", "$5.00", "USD", "ATM ", "2021-01-01 00:00:00", "OK"),
             ("f", 4, "T-1", "A-1", "A-2", "6", "USD", "ATM", "2021-01-01T00:00:00", "OK")]

@@ -50,6 +50,7 @@ def txn(file_name, line, txn_id, amount, ts="2021-05-01T10:00:00"):
     return (file_name, line, txn_id, "A-1", "A-2", amount, "USD", "ATM", ts, "OK")
 
 
+# made-up landing files for the test
 FILES = {
     "f1": [txn("f1", 2, "T-1", "1.00"), txn("f1", 3, "T-1", "1.00"), txn("f1", 4, "T-2", "2.00")],
     "f2": [txn("f2", 2, "T-1", "3.00", "2019-05-01T10:00:00"), txn("f2", 3, "T-3", "bad")],

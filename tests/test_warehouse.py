@@ -17,6 +17,7 @@ def rows_of(df):
 
 
 def test_currency_mismatch_three_valued(spark):
+    # made-up accounts and transactions for the test
     accounts = spark.createDataFrame(
         [("A-U", "C", "t", None, "USD", None, None, None), ("A-E", "C", "t", None, "EUR", None, None, None),
          ("A-N", "C", "t", None, None, None, None, None)],
@@ -63,6 +64,7 @@ def test_summary_refresh_equals_rebuild(spark, small_dir):
 
 
 def test_refresh_drops_empty_groups_and_keeps_null_sums(spark):
+    # made-up fact rows for the test
     d1, d2 = dt.datetime(2021, 1, 1), dt.datetime(2021, 1, 2)
     fact = spark.createDataFrame([("1", "a", "b", 5, "USD", None, d1, None),
                                   ("2", "a", "b", None, "EUR", None, d2, None),
