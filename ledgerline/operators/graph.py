@@ -30,8 +30,6 @@ NODE_KEYS = {
     "Customer": "customer_id", "Account": "account_id", "Transaction": "txn_id", "Branch": "branch_id",
     "Country": "country", "Channel": "channel", "Currency": "currency",
 }
-EDGE_TYPES = ["OWNS", "SENT", "TO", "TRANSFERS_TO", "OPENED_AT", "IN_COUNTRY", "VIA_CHANNEL",
-              "USES_CURRENCY", "DENOMINATED_IN"]
 
 
 @dataclass

@@ -24,7 +24,6 @@ from ledgerline.sources.store import NULL_MONTH, WarehouseStore
 from ledgerline.sources.tables import BROADCAST_ROW_LIMIT, feed_rows, file_batches, spread
 
 ENTITIES = ("customer", "account", "txn")
-TABLE_OF = {"customer": "dim_customer", "account": "dim_account", "txn": "fact_txn"}
 ACCOUNT_DIM_COLS = [f.name for f in DIM_ACCOUNT.fields]
 FACT_COLS = [f.name for f in FACT_TXN.fields]
 
@@ -113,9 +112,6 @@ class Feeds:
     landing_files: DataFrame
     loaded_files: DataFrame
 
-    def of(self, entity: str) -> DataFrame:
-        return {"customer": self.customer, "account": self.account, "txn": self.txn}[entity]
-
 
 @dataclass
 class LoadResult:
