@@ -24,7 +24,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.operators.upsert import last_per_key
-from ledgerline.sources.tables import join_small
 
 NODE_KEYS = {
     "Customer": "customer_id", "Account": "account_id", "Transaction": "txn_id", "Branch": "branch_id",
@@ -70,12 +69,15 @@ def _ids(df: DataFrame, col: str, alias: str | None = None) -> DataFrame:
 
 
 def qualifying_txns(txns: DataFrame, account_ids: DataFrame) -> DataFrame:
-    """Transaction rows with an id whose source and destination are both Account nodes."""
+    """Transaction rows with an id whose source and destination are both Account nodes.
+
+    Account ids grow with the data, so the semi joins are left to adaptive execution: it
+    broadcasts the ids only when their measured size is small and otherwise splits the partition
+    of a hot source account.
+    """
     rows = txns.where(F.col("txn_id").isNotNull())
-    rows = join_small(rows, account_ids.withColumnRenamed("account_id", "src_account_id"), "src_account_id",
-                      "left_semi")
-    return join_small(rows, account_ids.withColumnRenamed("account_id", "dst_account_id"), "dst_account_id",
-                      "left_semi")
+    rows = rows.join(account_ids.withColumnRenamed("account_id", "src_account_id"), "src_account_id", "left_semi")
+    return rows.join(account_ids.withColumnRenamed("account_id", "dst_account_id"), "dst_account_id", "left_semi")
 
 
 def latest_rows(rows: DataFrame, key: str) -> DataFrame:
@@ -101,7 +103,7 @@ def build_graph(customers: DataFrame, accounts: DataFrame, txns: DataFrame,
     account = last_per_key(accounts, "account_id", ["account_id", "type", "currency", "status"])
     account_ids = account.select("account_id")
     customer_ids = customers.select("customer_id")
-    owns = join_small(accounts.where(F.col("account_id").isNotNull()), customer_ids, "customer_id", "left_semi")
+    owns = accounts.where(F.col("account_id").isNotNull()).join(customer_ids, "customer_id", "left_semi")
     owns = owns.select("customer_id", "account_id", "opened_at").distinct()
 
     qualifying = qualifying_txns(txns, account_ids)
@@ -120,13 +122,13 @@ def build_graph(customers: DataFrame, accounts: DataFrame, txns: DataFrame,
     country = _ids(in_country, "country")
     channel = _ids(all_txns, "channel")
     txn_ids = transaction.select("txn_id")
-    stored_rows = join_small(txns.where(F.col("txn_id").isNotNull()), txn_ids, "txn_id", "left_semi")
+    stored_rows = txns.where(F.col("txn_id").isNotNull()).join(txn_ids, "txn_id", "left_semi")
     via_channel = stored_rows.where(F.col("channel").isNotNull()).select("txn_id", "channel").distinct()
     uses_currency = accounts.where(F.col("account_id").isNotNull() & F.col("currency").isNotNull()).select(
         "account_id", "currency").distinct()
     currency = _ids(uses_currency, "currency")
-    denominated_in = join_small(stored_rows.where(F.col("currency").isNotNull()), currency, "currency",
-                                "left_semi").select("txn_id", "currency").distinct()
+    denominated_in = (stored_rows.where(F.col("currency").isNotNull()).join(currency, "currency", "left_semi")
+                      .select("txn_id", "currency").distinct())
     return PropertyGraph(customer, account, transaction, branch, country, channel, currency, owns, sent, to,
                          transfers_to, opened_at, in_country, via_channel, uses_currency, denominated_in)
 
