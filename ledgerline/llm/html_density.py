@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerline.llm.staging import once
 from ledgerline.llm.textkernel import pieces
 
 # Attribute values may hold ">" in quotes; a tag with an unclosed quote ends at the next ">".
@@ -184,4 +185,4 @@ def extract(pages: DataFrame) -> DataFrame:
             yield pa.array([main_text(x) for part in pieces(pa.record_batch([texts], ["html"]), "html")
                             for x in part.column("html").to_pylist()], pa.string())
 
-    return pages.withColumn("text", F.arrow_udf(run, "string")("html")).withColumn("n_chars", F.char_length("text").cast("long"))
+    return pages.withColumn("text", once(F.arrow_udf(run, "string"))("html")).withColumn("n_chars", F.char_length("text").cast("long"))

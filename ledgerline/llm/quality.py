@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.llm.sampling import labelled_sample
+from ledgerline.llm.staging import once
 from ledgerline.llm.textkernel import MARK, mix, pieces, split_words
 
 SAMPLE_ROWS = 20_000
@@ -129,4 +130,4 @@ def score(docs: DataFrame, weights: np.ndarray) -> DataFrame:
                 out.append(1 / (1 + np.exp(-np.clip(dot, -30, 30))))
             yield pa.array(np.concatenate(out))
 
-    return docs.withColumn("score", F.arrow_udf(run, "double")("text"))
+    return docs.withColumn("score", once(F.arrow_udf(run, "double"))("text"))

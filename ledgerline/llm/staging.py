@@ -15,3 +15,11 @@ def staged(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     path = f"{run_dir(spark, name)}/data"
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def once(udf):
+    """A function that Spark evaluates once a row, also where several columns are derived from its result.
+
+    Otherwise the optimiser copies the call into each of these columns.
+    """
+    return udf.asNondeterministic()

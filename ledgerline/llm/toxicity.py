@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.llm.sampling import labelled_sample
+from ledgerline.llm.staging import once
 from ledgerline.llm.textkernel import WORD, mix, pieces, prefix_hashes, split_words
 
 # Labelled documents to fit on, at most, and the number of voters.
@@ -181,4 +182,4 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
                 out.append(1 / (1 + np.exp(-np.clip(sums + model.bias, -30, 30))))
             yield pa.array(np.concatenate(out))
 
-    return docs.withColumn("score", F.arrow_udf(run, "double")("text"))
+    return docs.withColumn("score", once(F.arrow_udf(run, "double"))("text"))
