@@ -23,7 +23,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.operators.upsert import last_per_key
+from ledgerline.operators.upsert import last_per_key, merge_by_key
 
 NODE_KEYS = {
     "Customer": "customer_id", "Account": "account_id", "Transaction": "txn_id", "Branch": "branch_id",
@@ -63,6 +63,14 @@ class PropertyGraph:
                 "VIA_CHANNEL": self.via_channel, "USES_CURRENCY": self.uses_currency,
                 "DENOMINATED_IN": self.denominated_in}
 
+    @classmethod
+    def of(cls, nodes: dict[str, DataFrame], edges: dict[str, DataFrame]) -> PropertyGraph:
+        """A graph from its tables by node label and edge type."""
+        return cls(nodes["Customer"], nodes["Account"], nodes["Transaction"], nodes["Branch"], nodes["Country"],
+                   nodes["Channel"], nodes["Currency"], edges["OWNS"], edges["SENT"], edges["TO"], edges["TRANSFERS_TO"],
+                   edges["OPENED_AT"], edges["IN_COUNTRY"], edges["VIA_CHANNEL"], edges["USES_CURRENCY"],
+                   edges["DENOMINATED_IN"])
+
 
 def _ids(df: DataFrame, col: str, alias: str | None = None) -> DataFrame:
     return df.select(F.col(col).alias(alias or col)).where(F.col(alias or col).isNotNull()).distinct()
@@ -87,9 +95,12 @@ def latest_rows(rows: DataFrame, key: str) -> DataFrame:
 
 
 def build_graph(customers: DataFrame, accounts: DataFrame, txns: DataFrame,
-                replace_edges: bool = False) -> PropertyGraph:
+                replace_edges: bool = False, stored: PropertyGraph | None = None) -> PropertyGraph:
     """All node and edge tables of the graph (lazy DataFrames).
 
+    With ``stored`` the rows are a batch for a graph that exists already: a node exists for them if it
+    is stored or the batch creates it. The result holds the batch's own nodes and edges only.
+
     By default edges accumulate over every row of a key. With ``replace_edges`` an account's and a
     transaction's edges come from its last row only, so a changed owner, opening time, branch,
     currency or endpoint replaces the old edge.
@@ -101,8 +112,10 @@ def build_graph(customers: DataFrame, accounts: DataFrame, txns: DataFrame,
     customer = customers.select("customer_id", "name", "dob", F.col("kyc_status").alias("kyc"), "email", "phone",
                                 "address")
     account = last_per_key(accounts, "account_id", ["account_id", "type", "currency", "status"])
-    account_ids = account.select("account_id")
-    customer_ids = customers.select("customer_id")
+    known = lambda label, own: own if stored is None else own.unionByName(
+        stored.nodes()[label].select(NODE_KEYS[label])).distinct()
+    account_ids = known("Account", account.select("account_id"))
+    customer_ids = known("Customer", customers.select("customer_id"))
     owns = accounts.where(F.col("account_id").isNotNull()).join(customer_ids, "customer_id", "left_semi")
     owns = owns.select("customer_id", "account_id", "opened_at").distinct()
 
@@ -121,18 +134,33 @@ def build_graph(customers: DataFrame, accounts: DataFrame, txns: DataFrame,
     in_country = customers.where(F.col("country").isNotNull()).select("customer_id", "country")
     country = _ids(in_country, "country")
     channel = _ids(all_txns, "channel")
-    txn_ids = transaction.select("txn_id")
+    txn_ids = known("Transaction", transaction.select("txn_id"))
     stored_rows = txns.where(F.col("txn_id").isNotNull()).join(txn_ids, "txn_id", "left_semi")
     via_channel = stored_rows.where(F.col("channel").isNotNull()).select("txn_id", "channel").distinct()
     uses_currency = accounts.where(F.col("account_id").isNotNull() & F.col("currency").isNotNull()).select(
         "account_id", "currency").distinct()
     currency = _ids(uses_currency, "currency")
-    denominated_in = (stored_rows.where(F.col("currency").isNotNull()).join(currency, "currency", "left_semi")
+    denominated_in = (stored_rows.where(F.col("currency").isNotNull()).join(known("Currency", currency), "currency", "left_semi")
                       .select("txn_id", "currency").distinct())
     return PropertyGraph(customer, account, transaction, branch, country, channel, currency, owns, sent, to,
                          transfers_to, opened_at, in_country, via_channel, uses_currency, denominated_in)
 
 
+def merge_graphs(stored: PropertyGraph, batch: PropertyGraph) -> PropertyGraph:
+    """The stored graph with a batch applied: nodes that arrive again take the batch's properties, and
+    edges accumulate. An edge that arrives again is one edge."""
+    nodes = {label: merge_by_key(old, batch.nodes()[label], NODE_KEYS[label]) for label, old in stored.nodes().items()}
+    edges_ = {}
+    for etype, old in stored.edges().items():
+        new = batch.edges()[etype]
+        identity = ["src_account_id", "dst_account_id", "txn_id"] if etype == "TRANSFERS_TO" else old.columns
+        if len(identity) < len(old.columns):
+            edges_[etype] = old.join(new.select(*identity), identity, "left_anti").select(*old.columns).unionByName(new)
+        else:
+            edges_[etype] = old.unionByName(new).distinct()
+    return PropertyGraph.of(nodes, edges_)
+
+
 # ----- union views ---------------------------------------------------------------------------
 def vertices(graph: PropertyGraph) -> DataFrame:
     """One row per node: ``label`` and ``id`` (the node's key)."""

@@ -73,10 +73,10 @@ def month_rows(fact: DataFrame, month: dt.date) -> DataFrame:
 
 
 def partition_counts(fact: DataFrame) -> DataFrame:
-    """Rows per monthly partition in partition order; empty months are absent."""
+    """Rows per monthly partition in partition order, those without a time last; empty months are absent."""
     keyed = fact if "txn_month" in fact.columns else with_txn_month(fact)
-    return (keyed.where(F.col("txn_month").isNotNull()).groupBy("txn_month")
-            .agg(F.count(F.lit(1)).alias("n_rows")).orderBy("txn_month"))
+    return (keyed.groupBy("txn_month").agg(F.count(F.lit(1)).alias("n_rows"))
+            .orderBy(F.col("txn_month").asc_nulls_last()))
 
 
 def write_by_month(fact: DataFrame, path: str, mode: str = "overwrite") -> None:

@@ -143,12 +143,17 @@ def run_clean_transactions_lenient(spark, tables_dir):
     return materialize(spark, out, session.run_dir(spark, "clean-transactions"))
 
 
-def _strict_tables(spark, tables_dir):
-    base = session.run_dir(spark, "strict")
+def _strict_accounts(spark, tables_dir, base):
     customers = materialize(spark, clean.clean_customers(_feed(spark, tables_dir, "customer")),
                             f"{base}/customer")
     accounts = materialize(spark, clean.clean_accounts_strict(_feed(spark, tables_dir, "account"), customers),
                            f"{base}/account")
+    return customers, accounts
+
+
+def _strict_tables(spark, tables_dir):
+    base = session.run_dir(spark, "strict")
+    customers, accounts = _strict_accounts(spark, tables_dir, base)
     txns = materialize(spark, clean.clean_transactions_strict(_feed(spark, tables_dir, "txn"), accounts),
                        f"{base}/txn")
     return customers, accounts, txns
@@ -156,7 +161,7 @@ def _strict_tables(spark, tables_dir):
 
 def run_clean_accounts_strict(spark, tables_dir):
     """Strict account table, checked against the clean customers."""
-    return _strict_tables(spark, tables_dir)[1]
+    return _strict_accounts(spark, tables_dir, session.run_dir(spark, "strict"))[1]
 
 
 def run_clean_transactions_strict(spark, tables_dir):

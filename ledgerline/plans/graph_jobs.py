@@ -43,14 +43,13 @@ def graph_of(spark: SparkSession, tables_dir: str, base: str | None = None) -> g
 
 
 def write_graph(spark: SparkSession, graph: g.PropertyGraph, base: str) -> g.PropertyGraph:
-    """Write every node table, then every edge table, and return the graph as read back."""
+    """Write every node table, every edge table and both union views; return the graph as read back."""
     nodes = {label: materialize(spark, df, f"{base}/nodes/{label}") for label, df in graph.nodes().items()}
     edges = {etype: materialize(spark, df, f"{base}/edges/{etype}") for etype, df in graph.edges().items()}
-    return g.PropertyGraph(
-        nodes["Customer"], nodes["Account"], nodes["Transaction"], nodes["Branch"], nodes["Country"],
-        nodes["Channel"], nodes["Currency"], edges["OWNS"], edges["SENT"], edges["TO"], edges["TRANSFERS_TO"],
-        edges["OPENED_AT"], edges["IN_COUNTRY"], edges["VIA_CHANNEL"], edges["USES_CURRENCY"],
-        edges["DENOMINATED_IN"])
+    written = g.PropertyGraph.of(nodes, edges)
+    materialize(spark, g.vertices(written), f"{base}/vertices")
+    materialize(spark, g.edges(written), f"{base}/all_edges")
+    return written
 
 
 def built_graph(spark: SparkSession, tables_dir: str) -> tuple[g.PropertyGraph, str]:

@@ -2,8 +2,8 @@
 
 Each step runs only if the previous one succeeded; the first failure stops the run and is
 reported, and because every step commits last (the warehouse manifest, the graph's applied-file
-list) a failed run leaves the stored state as it was. Each feed is scanned and cleaned once and
-the clean tables are written, then read by both targets.
+list) a failed run leaves the stored state as it was. New rows are matched against the graph of the
+stored warehouse as well as against each other.
 """
 
 from __future__ import annotations
@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from ledgerline import session
 from ledgerline.operators import clean
-from ledgerline.operators import graph as g
 from ledgerline.plans import warehouse
+from ledgerline.plans.graph_load import apply_batch, graph_of_warehouse
 from ledgerline.plans.warehouse_jobs import feeds_of, stored_store
 from ledgerline.sources.sinks import export_iso_csv, materialize, read_csv_text
 from ledgerline.sources.store import WarehouseStore
@@ -49,13 +49,10 @@ def run_batch(spark: SparkSession, feeds: warehouse.Feeds, store: WarehouseStore
         return ", ".join(f"{k}={state[k].count()}" for k in ("customers", "accounts", "txns"))
 
     def graph_step():
-        built = g.build_graph(state["customers"], state["accounts"], state["txns"])
-        counts = []
-        for label, df in built.nodes().items():
-            counts.append(f"{label}={materialize(spark, df, f'{work_dir}/graph/nodes/{label}').count()}")
-        for etype, df in built.edges().items():
-            counts.append(f"{etype}={materialize(spark, df, f'{work_dir}/graph/edges/{etype}').count()}")
-        return ", ".join(counts)
+        stored = graph_of_warehouse(store.table("dim_customer"), store.table("dim_account"), store.table("fact_txn"))
+        rows = apply_batch(spark, stored, state["customers"], state["accounts"], state["txns"], f"{work_dir}/graph")
+        counts = rows.groupBy("name").agg(F.count("*").alias("n"), F.count_if("is_new").alias("new")).orderBy("name")
+        return ", ".join(f"{r['name']}={r['n']} (+{r['new']})" for r in counts.collect())
 
     def warehouse_step():
         res = warehouse.load_pending(spark, store, feeds, quarantine=quarantine)
@@ -79,7 +76,7 @@ def run_batch(spark: SparkSession, feeds: warehouse.Feeds, store: WarehouseStore
             report.append((name, "ok", round(time.time() - t0, 3), detail))
         except Exception as exc:  # stop at the first failed step and report it
             failed = True
-            report.append((name, "failed", round(time.time() - t0, 3), f"{type(exc).__name__}: {exc}"[:500]))
+            report.append((name, "failed", round(time.time() - t0, 3), f"{type(exc).__name__}: {exc}"))
     return spark.createDataFrame(report, STEP_REPORT)
 
 

@@ -3,6 +3,5 @@ SELECT txn_month, CAST(COUNT(*) AS BIGINT) AS n_rows
 FROM (SELECT CASE WHEN "timestamp" < TIMESTAMP '2020-01-01 00:00:00' THEN DATE '2019-12-01'
                   ELSE CAST(date_trunc('month', "timestamp") AS DATE) END AS txn_month
       FROM wh_txn)
-WHERE txn_month IS NOT NULL
 GROUP BY txn_month
-ORDER BY txn_month
+ORDER BY txn_month NULLS LAST

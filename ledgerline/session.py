@@ -50,3 +50,16 @@ def run_dir(spark: SparkSession, name: str) -> str:
     folder = spark._jvm.org.apache.hadoop.fs.Path(path)
     folder.getFileSystem(spark._jsc.hadoopConfiguration()).mkdirs(folder)
     return path
+
+
+def subfolders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the completely written folders below ``path``; none if it does not exist.
+
+    Any other failure to read it is raised, so that lost state is never taken for a first run.
+    """
+    root = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return []
+    done = lambda folder: fs.exists(spark._jvm.org.apache.hadoop.fs.Path(folder, "_SUCCESS"))
+    return sorted(s.getPath().getName() for s in fs.listStatus(root) if s.isDirectory() and done(s.getPath()))

@@ -22,6 +22,7 @@ from ledgerline.operators.upsert import change_rows, last_per_key
 from ledgerline.plans.warehouse import FACT_COLS, write_fact_upsert
 from ledgerline.sources.store import WarehouseStore
 from ledgerline.sources.tables import FEED_FIELDS, feed_rows, file_batches, join_small
+from ledgerline.session import subfolders
 
 TXN_FEED_SCHEMA = "file_name string, line_no long, " + ", ".join(f"{c} string" for c in FEED_FIELDS["txn"])
 POSITION = ["_src_file", "_src_line"]
@@ -41,10 +42,9 @@ def txn_file_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger
 
 
 def _processed_names(spark: SparkSession, path: str, before_batch: int) -> DataFrame:
-    try:
-        done = spark.read.parquet(path)
-    except Exception:  # nothing processed yet
+    if not subfolders(spark, path):  # nothing processed yet
         return spark.createDataFrame([], "file_name string")
+    done = spark.read.parquet(path)
     return done.where(F.col("batch_id") < before_batch).select("file_name").distinct()
 
 
