@@ -94,7 +94,7 @@ def find_voters(sample: DataFrame, count: int = VOTERS) -> np.ndarray:
             - F.log((F.col("clean") + 0.5) / (size["all"] - size["toxic"] + 1)))
     best = (sample.select("label", "text").mapInArrow(run, "voter long, toxic long, clean long")
             .groupBy("voter").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-            .where((F.col("toxic") >= max(2, size["toxic"] // 200)) & (lift > 1))
+            .where((F.col("toxic") >= max(5, size["toxic"] // 200)) & (lift > 1))
             .orderBy(F.desc(F.col("toxic") * lift), "voter").limit(count))
     return np.sort(np.asarray(best.select("voter").toArrow()["voter"]).view(np.uint64))
 
@@ -102,25 +102,28 @@ def find_voters(sample: DataFrame, count: int = VOTERS) -> np.ndarray:
 def label_model(fired: np.ndarray, annotated: np.ndarray, rounds: int = 20) -> np.ndarray:
     """Probability of the toxic class for each document, from ``fired`` (documents x voters, 0 or 1).
 
-    The annotation is one more voter, and the only one that also votes for the clean class.
+    The annotation is one more voter, and the only one that also votes for the clean class. The share of
+    toxic texts is taken from it and held: estimated anew each round it would rise with every chance vote.
     Expectation maximisation estimates each voter's accuracy against the current probabilities.
     Voters that fire together more often than the class explains only repeat each other, as nested patterns
     do: each counts by the inverse of the sum of its squared correlations.
     """
-    belief = np.where(annotated == 1, 0.9, 0.1)
+    prior = np.clip(annotated.mean(), 1e-3, 0.5)
+    base = np.log(prior / (1 - prior))
+    belief = np.where(annotated == 1, 0.9, 0.1 * prior)
     firing = np.maximum(fired.sum(axis=0), 1)
     for _ in range(rounds):
-        prior = np.clip(belief.mean(), 1e-3, 0.5)
         accuracy = np.clip((fired.T @ belief + prior) / (firing + 1), 1e-3, 0.99)
         in_toxic, in_clean = (fired.T @ p / max(p.sum(), 1e-9) for p in (belief, 1 - belief))
         rest = fired - np.outer(belief, in_toxic) - np.outer(1 - belief, in_clean)
         scale = np.sqrt((rest**2).sum(axis=0)) + 1e-9
         related = (rest.T @ rest) / np.outer(scale, scale)
         say = 1 / np.maximum(1, np.where(related > LEAST_CORRELATION, related**2, 0).sum(axis=0))
-        base = np.log(prior / (1 - prior))
-        right = np.clip(((annotated == 1) * belief + (annotated == 0) * (1 - belief)).mean(), 0.6, 0.97)
+        right = np.clip(((annotated == 1) * belief + (annotated == 0) * (1 - belief)).mean(), 0.6, 0.999)
         note = np.where(annotated == 1, 1, -1) * np.log(right / (1 - right))
-        odds = base + fired @ (say * (np.log(accuracy / (1 - accuracy)) - base)) + note
+        # Silence speaks for the clean class as far as the voter would have fired: chance votes then cancel out.
+        silent = np.log((1 - np.clip(in_toxic, 0, 0.99)) / (1 - np.clip(in_clean, 0, 0.99)))
+        odds = base + fired @ (say * (np.log(accuracy / (1 - accuracy)) - base)) + (1 - fired) @ (say * np.minimum(silent, 0)) + note
         belief = 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
     return belief
 
