@@ -12,8 +12,9 @@ Layout, little-endian: ids (2 or 4 bytes each), both sequences, then a footer of
 from __future__ import annotations
 
 import os
-import re
 from collections.abc import Iterator
+from itertools import chain, pairwise
+from string import ascii_letters
 from typing import NamedTuple
 
 import numpy as np
@@ -32,7 +33,7 @@ END_ID = 1
 FOOTER = ("documents", "without_id", "tokens", "id_bytes", "first_id", "ends_bytes", "ids_bytes", "magic")
 MAGIC = 0x31464554
 _CACHED_WORDS = 500_000
-_GAPS = re.compile("[ \n]+")
+_MARKS = ".,;:!?"
 
 
 class EliasFano(NamedTuple):
@@ -85,24 +86,47 @@ class EliasFano(NamedTuple):
         return cls.of(size, low, body[:a], body[a:a + b])
 
 
+def parts_letters(tokenizer: Tokenizer) -> bool:
+    """Whether the tokenizer only lower-cases ASCII letters and parts them from punctuation behind them."""
+    own = any(t.content.isalpha() for t in tokenizer.get_added_tokens_decoder().values())
+    if own or tokenizer.normalizer is None or tokenizer.pre_tokenizer is None:
+        return False
+    text = tokenizer.normalizer.normalize_str(ascii_letters + _MARKS)
+    return [part for part, _ in tokenizer.pre_tokenizer.pre_tokenize_str(text)] == [ascii_letters.lower(), _MARKS]
+
+
 class WordCache:
     """Encodes texts by their words, each distinct word once.
 
     Tokenizers that drop white space encode the parts between spaces independently of each other, so the ids are those
-    of the whole text.
+    of the whole text. Where the tokenizer also parts letters from punctuation, plain words go straight to
+    its model, without the normaliser and the splitter, which take most of the time.
     """
 
     def __init__(self, tokenizer: Tokenizer, width: int):
-        self.tokenizer, self.dtype, self.known = tokenizer, f"<u{width}", {"": b""}
+        self.tokenizer, self.width, self.known = tokenizer, width, {"": b""}
+        self.plain = parts_letters(tokenizer)
+
+    def _learn(self, words: list[str], ids: list[list[int]]) -> None:
+        ends = np.cumsum([0, *map(len, ids)]) * self.width
+        data = np.fromiter(chain.from_iterable(ids), f"<u{self.width}").tobytes()
+        self.known.update(zip(words, [data[a:b] for a, b in pairwise(ends.tolist())], strict=True))
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
-        split = [_GAPS.split(t) if t else [] for t in texts]
+        lines = [t.replace("\n", " ").split(" ") if t else [] for t in texts]
         if len(self.known) > _CACHED_WORDS:
             self.known = {"": b""}
-        new = list({w for line in split for w in line if w not in self.known})
-        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-            self.known[word] = np.array(found.ids, self.dtype).tobytes()
-        return [b"".join([self.known[w] for w in line]) for line in split]
+        new = set().union(*lines).difference(self.known)
+        stems = {}
+        if self.plain:
+            stems = {w: s.lower() for w in new if (s := w.rstrip(_MARKS)).isascii() and s.isalpha()}
+            fresh = list(set(stems.values()).difference(self.known))
+            self._learn(fresh, [[t.id for t in self.tokenizer.model.tokenize(s)] for s in fresh])
+        rest = list((new - stems.keys()) | {w[len(s):] for w, s in stems.items()}.difference(self.known))
+        self._learn(rest, [x.ids for x in self.tokenizer.encode_batch_fast(rest, add_special_tokens=False)])
+        known = self.known
+        known.update({w: known[s] + known[w[len(s):]] for w, s in stems.items()})
+        return [b"".join(map(known.__getitem__, line)) for line in lines]
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, tokenizer: str, folder: str, end_id: int = END_ID) -> DataFrame:
