@@ -31,7 +31,6 @@ from ledgerline.functions import (
     upper_code,
     with_parsed_time,
 )
-from ledgerline.sources.tables import join_small
 
 CUSTOMER_COLS = ["customer_id", "name", "dob", "kyc_status", "email", "phone", "address", "country"]
 ACCOUNT_COLS = ["account_id", "customer_id", "type", "currency", "balance", "status", "opened_at",
@@ -160,7 +159,7 @@ def clean_accounts_strict(feed: DataFrame, customers: DataFrame) -> DataFrame:
     """Strict accounts: standardise, collapse exact repeats, keep accounts of clean customers."""
     rows = collapse_exact_repeats(standardize_accounts(feed, strict=True), ACCOUNT_COLS)
     ids = customers.select("customer_id").where(F.col("customer_id").isNotNull()).distinct()
-    return join_small(rows, ids, "customer_id", "left_semi").select("file_name", "line_no", *ACCOUNT_COLS)
+    return rows.join(ids, "customer_id", "left_semi").select("file_name", "line_no", *ACCOUNT_COLS)
 
 
 def complete() -> Column:
@@ -179,14 +178,15 @@ def drop_incomplete(rows: DataFrame) -> DataFrame:
 def clean_transactions_strict(feed: DataFrame, accounts: DataFrame) -> DataFrame:
     """Strict transactions: collapse repeats, keep those between two clean accounts, drop incomplete.
 
-    All three steps depend only on the cleaned values, so they commute: the key checks run first
-    (a null endpoint never matches), then the collapse, which also applies the completeness rule.
+    All three steps depend only on the cleaned values, so they commute. The collapse, which also applies the
+    completeness rule, runs first: no aggregate then reuses the partitioning of a join by account,
+    and adaptive execution can split the partition of a busy one.
     """
-    rows = standardize_transactions(feed, strict=True)
-    ids = accounts.select(F.col("account_id")).where(F.col("account_id").isNotNull()).distinct()
-    rows = join_small(rows, ids.withColumnRenamed("account_id", "src_account_id"), "src_account_id", "left_semi")
-    rows = join_small(rows, ids.withColumnRenamed("account_id", "dst_account_id"), "dst_account_id", "left_semi")
-    return collapse_exact_repeats(rows, TXN_COLS, keep_if=complete())
+    rows = collapse_exact_repeats(standardize_transactions(feed, strict=True), TXN_COLS, keep_if=complete())
+    ids = accounts.select("account_id").where(F.col("account_id").isNotNull()).distinct()
+    for end in ("src_account_id", "dst_account_id"):
+        rows = rows.join(ids.withColumnRenamed("account_id", end), end, "left_semi")
+    return rows.select("file_name", "line_no", *TXN_COLS)
 
 
 def strict_cascade(customer_feed: DataFrame, account_feed: DataFrame, txn_feed: DataFrame):

@@ -17,6 +17,7 @@ need the Transaction (and Currency) node, while Channel nodes come from every ro
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 
@@ -95,12 +96,16 @@ def latest_rows(rows: DataFrame, key: str) -> DataFrame:
 
 
 def build_graph(customers: DataFrame, accounts: DataFrame, txns: DataFrame,
-                replace_edges: bool = False, stored: PropertyGraph | None = None) -> PropertyGraph:
+                replace_edges: bool = False, stored: PropertyGraph | None = None,
+                stage: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> PropertyGraph:
     """All node and edge tables of the graph (lazy DataFrames).
 
     With ``stored`` the rows are a batch for a graph that exists already: a node exists for them if it
     is stored or the batch creates it. The result holds the batch's own nodes and edges only.
 
+    ``stage`` may write the transactions between existing accounts and read them back. Six tables come from
+    them: both account joins then run once, apart from any aggregate, so that a busy account's rows can be split.
+
     By default edges accumulate over every row of a key. With ``replace_edges`` an account's and a
     transaction's edges come from its last row only, so a changed owner, opening time, branch,
     currency or endpoint replaces the old edge.
@@ -119,7 +124,7 @@ def build_graph(customers: DataFrame, accounts: DataFrame, txns: DataFrame,
     owns = accounts.where(F.col("account_id").isNotNull()).join(customer_ids, "customer_id", "left_semi")
     owns = owns.select("customer_id", "account_id", "opened_at").distinct()
 
-    qualifying = qualifying_txns(txns, account_ids)
+    qualifying = stage(qualifying_txns(txns, account_ids))
     transaction = last_per_key(qualifying, "txn_id", ["txn_id", "amount", "currency", "ts", "channel", "status"])
     sent = qualifying.select("src_account_id", "txn_id").distinct()
     to = qualifying.select("txn_id", "dst_account_id").distinct()

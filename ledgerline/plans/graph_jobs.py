@@ -2,7 +2,7 @@
 
 Node and edge tables are projections, distincts, last-row aggregates and semi joins of the three
 clean inputs. A full build writes the clean inputs once and reads them back, since it runs one
-write per node and edge table; single-table jobs compute straight from the feeds.
+write per node and edge table; jobs that need one small table compute straight from the feeds.
 """
 
 from __future__ import annotations
@@ -39,7 +39,16 @@ def clean_inputs(spark: SparkSession, tables_dir: str, base: str | None = None):
 
 
 def graph_of(spark: SparkSession, tables_dir: str, base: str | None = None) -> g.PropertyGraph:
-    return g.build_graph(*clean_inputs(spark, tables_dir, base))
+    """The graph of the whole feeds; with ``base`` its inputs and shared parts are written there once."""
+    inputs = clean_inputs(spark, tables_dir, base)
+    if base is None:
+        return g.build_graph(*inputs)
+    return g.build_graph(*inputs, stage=lambda rows: materialize(spark, rows, f"{base}/between_accounts"))
+
+
+def staged_graph(spark: SparkSession, tables_dir: str) -> g.PropertyGraph:
+    """The graph for a query that reads several transaction tables: cleaning and account joins run once."""
+    return graph_of(spark, tables_dir, session.run_dir(spark, "graph-parts"))
 
 
 def write_graph(spark: SparkSession, graph: g.PropertyGraph, base: str) -> g.PropertyGraph:
@@ -91,7 +100,7 @@ def run_graph_accounts_owns(spark, tables_dir):
 
 def run_graph_transactions(spark, tables_dir):
     """Transaction nodes and their SENT and TO edges."""
-    graph = graph_of(spark, tables_dir)
+    graph = staged_graph(spark, tables_dir)
     null_s = F.lit(None).cast("string")
     nodes = graph.transaction.select(F.lit("node").alias("kind"), "txn_id", null_s.alias("src_account_id"),
                                      null_s.alias("dst_account_id"), "amount", "currency", "ts", "channel",
@@ -122,7 +131,7 @@ def run_graph_countries(spark, tables_dir):
 
 def run_graph_channels(spark, tables_dir):
     """Channel nodes from all transaction rows and VIA_CHANNEL edges of stored transactions."""
-    graph = graph_of(spark, tables_dir)
+    graph = staged_graph(spark, tables_dir)
     nodes = graph.channel.select(F.lit("node").alias("kind"), F.lit(None).cast("string").alias("txn_id"), "channel")
     edges = graph.via_channel.select(F.lit("edge").alias("kind"), "txn_id", "channel")
     return nodes.unionByName(edges)
@@ -135,17 +144,17 @@ def run_graph_currencies(spark, tables_dir):
 
 def run_graph_denominations(spark, tables_dir):
     """DENOMINATED_IN edges from stored transactions to existing Currency nodes."""
-    return graph_of(spark, tables_dir).denominated_in
+    return staged_graph(spark, tables_dir).denominated_in
 
 
 def run_graph_vertices(spark, tables_dir):
     """All nodes as (label, id)."""
-    return g.vertices(graph_of(spark, tables_dir))
+    return g.vertices(staged_graph(spark, tables_dir))
 
 
 def run_graph_edges(spark, tables_dir):
     """All edges with typed endpoints."""
-    return g.edges(graph_of(spark, tables_dir))
+    return g.edges(staged_graph(spark, tables_dir))
 
 
 def run_graph_unique_keys(spark, tables_dir):
@@ -161,12 +170,12 @@ def run_accounts_per_customer(spark, tables_dir):
 
 def run_cross_currency_transfers(spark, tables_dir):
     """Transactions whose sending and receiving accounts hold different currencies."""
-    return g.cross_currency_transfers(graph_of(spark, tables_dir))
+    return g.cross_currency_transfers(staged_graph(spark, tables_dir))
 
 
 def run_top_customers_by_amount(spark, tables_dir):
     """Top ten customers by amount sent from their accounts."""
-    return g.top_customers_by_amount(graph_of(spark, tables_dir), 10)
+    return g.top_customers_by_amount(staged_graph(spark, tables_dir), 10)
 
 
 def run_multi_country_accounts(spark, tables_dir):
@@ -180,7 +189,8 @@ def run_load_validation(spark, tables_dir):
     customers, accounts, txns = clean_inputs(spark, tables_dir, f"{base}/clean")
     store = WarehouseStore(spark, f"{base}/warehouse")
     load = warehouse.load_pending(spark, store, feeds_of(spark, tables_dir, with_loaded=False))
-    graph = write_graph(spark, g.build_graph(customers, accounts, txns), f"{base}/graph")
+    graph = write_graph(spark, g.build_graph(
+        customers, accounts, txns, stage=lambda rows: materialize(spark, rows, f"{base}/between_accounts")), f"{base}/graph")
     rows = []
     for entity, clean_df, key, table, nodes in (
         ("customer", customers, "customer_id", "dim_customer", graph.customer),

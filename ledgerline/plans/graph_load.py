@@ -38,7 +38,8 @@ def rows_of(graph: g.PropertyGraph) -> DataFrame:
 def apply_batch(spark: SparkSession, stored: g.PropertyGraph, customers: DataFrame, accounts: DataFrame, txns: DataFrame,
                 base: str) -> DataFrame:
     """Write the graph with a clean batch applied below ``base``; its rows, with ``is_new`` where not stored before."""
-    batch = g.build_graph(customers, accounts, txns, stored=stored)
+    batch = g.build_graph(customers, accounts, txns, stored=stored,
+                          stage=lambda rows: materialize(spark, rows, f"{base}/between_accounts"))
     merged = write_graph(spark, g.merge_graphs(stored, batch), base)
     both = rows_of(merged).withColumn("is_new", F.lit(True)).unionByName(rows_of(stored).withColumn("is_new", F.lit(False)))
     return both.groupBy(*EDGE_KEY).agg(F.bool_and("is_new").alias("is_new"))

@@ -33,9 +33,9 @@ def run_batch(spark: SparkSession, feeds: warehouse.Feeds, store: WarehouseStore
     state: dict = {}
 
     def clean_step():
-        pending = warehouse.PendingFiles(warehouse.pending_files(feeds.landing_files, feeds.loaded_files,
-                                                                 "warehouse"))
         base = f"{work_dir}/clean"
+        pending = materialize(spark, warehouse.pending_files(feeds.landing_files, feeds.loaded_files, "warehouse"),
+                              f"{base}/pending")
         state["customers"] = materialize(
             spark, clean.clean_customers(warehouse.pending_rows(feeds.customer, pending, "customer")),
             f"{base}/customer")
@@ -61,7 +61,7 @@ def run_batch(spark: SparkSession, feeds: warehouse.Feeds, store: WarehouseStore
                          for r in res.report.collect())
 
     def retire_step():
-        (state["pending"].names().withColumn("target", F.lit("graph"))
+        (state["pending"].select("file_name", F.lit("graph").alias("target"))
          .write.mode("overwrite").parquet(f"{work_dir}/graph/applied"))
         return f"files={state['pending'].count()}"
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.operators import clean, quality
@@ -21,7 +21,7 @@ from ledgerline.operators.upsert import change_rows, last_per_key, merge_by_key
 from ledgerline.sources.schemas import DIM_ACCOUNT, FACT_TXN
 from ledgerline.sources.sinks import materialize
 from ledgerline.sources.store import NULL_MONTH, WarehouseStore
-from ledgerline.sources.tables import BROADCAST_ROW_LIMIT, feed_rows, file_batches, spread
+from ledgerline.sources.tables import feed_rows, file_batches, spread
 
 ENTITIES = ("customer", "account", "txn")
 ACCOUNT_DIM_COLS = [f.name for f in DIM_ACCOUNT.fields]
@@ -41,34 +41,10 @@ def pending_files(landing_files: DataFrame, loaded_files: DataFrame, target: str
     return file_batches(landing_files).join(loaded, "file_name", "left_anti")
 
 
-class PendingFiles:
-    """The files still pending for a target, per entity.
-
-    This is manifest metadata (one row per delivered file), so it is computed once and read to
-    the driver; each feed is then filtered by a semi join with a broadcast list of known size.
-    """
-
-    def __init__(self, pending: DataFrame):
-        self.spark = pending.sparkSession
-        self.by_entity: dict[str, list[str]] = {}
-        for row in pending.select("entity", "file_name").collect():
-            self.by_entity.setdefault(row["entity"], []).append(row["file_name"])
-
-    def names(self, entity: str | None = None) -> DataFrame:
-        """File names of one entity (or all) as a DataFrame."""
-        chosen = self.by_entity.get(entity, []) if entity else [n for v in self.by_entity.values() for n in v]
-        return self.spark.createDataFrame([(n,) for n in chosen], "file_name string")
-
-    def count(self, entity: str | None = None) -> int:
-        return len(self.by_entity.get(entity, [])) if entity else sum(map(len, self.by_entity.values()))
-
-
-def pending_rows(feed: DataFrame, pending: PendingFiles, entity: str) -> DataFrame:
-    """Feed rows of the pending files of ``entity`` (text, null tokens applied)."""
-    names = pending.names(entity)
-    if pending.count(entity) <= BROADCAST_ROW_LIMIT:
-        names = F.broadcast(names)
-    return feed_rows(spread(feed), entity).join(names, "file_name", "left_semi")
+def pending_rows(feed: DataFrame, pending: DataFrame, entity: str) -> DataFrame:
+    """Feed rows of the files of ``entity`` in ``pending`` (text, null tokens applied)."""
+    names = pending.where(F.col("entity") == entity).select("file_name")
+    return feed_rows(spread(feed.join(names, "file_name", "left_semi"), scan=feed), entity)
 
 
 # ----- batch preparation (pure) ------------------------------------------------------------
@@ -147,9 +123,9 @@ def load_pending(spark: SparkSession, store: WarehouseStore, feeds: Feeds,
     """
     applied = store.applied_files(target).withColumn("target", F.lit(target))
     loaded = feeds.loaded_files.select("file_name", "target").unionByName(applied)
-    pending = PendingFiles(pending_files(feeds.landing_files, loaded, target)
-                           .where(F.col("entity").isin(list(entities))))
     version = store.version() + 1
+    pending = materialize(spark, pending_files(feeds.landing_files, loaded, target)
+                          .where(F.col("entity").isin(list(entities))), f"{store.root}/staging/v={version}/pending")
     manifest: list[tuple] = []
     rejects: list[DataFrame] = []
     report = []
@@ -189,9 +165,11 @@ def load_pending(spark: SparkSession, store: WarehouseStore, feeds: Feeds,
         batch = txn_batch(pending_rows(feeds.txn, pending, "txn"))
         rej, ok = staged(spark, store, version, batch, "txn")
         winners = materialize(spark, txn_winners(ok), f"{store.root}/staging/v={version}/txn_winners")
-        n_ins, n_upd = _winner_counts(fact, winners, "txn_id")
+        replaced = materialize(spark, replaced_rows(fact, winners), f"{store.root}/staging/v={version}/replaced")
+        n_upd = replaced.count()
+        n_ins = winners.count() - replaced.select("txn_id").distinct().count()
         n_before = fact.count()
-        manifest += write_fact_upsert(store, fact, winners, version)
+        manifest += write_fact_upsert(store, fact, winners, version, replaced)
         rejects.append(rej)
         report.append(("txn", n_before, n_ins, n_upd, rej))
 
@@ -206,7 +184,7 @@ def load_pending(spark: SparkSession, store: WarehouseStore, feeds: Feeds,
     for entity, n_before, n_ins, n_upd, rej in report:
         n_rej = all_rejects.where(F.col("entity") == entity).count() if all_rejects is not None else 0
         rows.append((entity, n_before, n_ins, n_upd, n_rej, n_before + n_ins))
-    store.record_applied(pending.names(), target, version)
+    store.record_applied(pending, target, version)
     store.commit(version, manifest)
     tables["fact_txn"] = store.table("fact_txn")
     report_df = spark.createDataFrame(
@@ -221,28 +199,37 @@ def reduce_union(parts: list[DataFrame]) -> DataFrame:
     return out
 
 
+def month_key() -> Column:
+    """The fact month of a row as text, also for rows without time."""
+    return F.coalesce(txn_month(F.col("timestamp")).cast("string"), F.lit(NULL_MONTH))
+
+
+def replaced_rows(fact: DataFrame, winners: DataFrame) -> DataFrame:
+    """``txn_id`` and ``month`` of the stored rows that a winner replaces."""
+    return fact.join(winners.select("txn_id"), "txn_id", "left_semi").select("txn_id", month_key().alias("month"))
+
+
 def write_fact_upsert(store: WarehouseStore, fact: DataFrame, winners: DataFrame, version: int,
-                      extra: list[str] | None = None) -> list[tuple]:
+                      replaced: DataFrame | None = None, extra: list[str] | None = None) -> list[tuple]:
     """Rewrite only the fact months an upsert touches: the old and the new month of each winner.
 
     The set of touched months is bounded by the calendar (one per month), so it is collected; the
-    rows of those months are rebuilt as stored rows without a winner plus the winners.
+    rows of those months are rebuilt as stored rows without a winner plus the winners. ``replaced`` saves
+    a join with the fact where the caller has looked up the replaced rows already.
     """
-    key = F.coalesce(txn_month(F.col("timestamp")).cast("string"), F.lit(NULL_MONTH))
-    old_months = fact.join(winners.select("txn_id"), "txn_id", "left_semi").select(key.alias("m"))
-    new_months = winners.select(key.alias("m"))
-    months = sorted(r[0] for r in old_months.unionByName(new_months).distinct().collect())
+    replaced = replaced_rows(fact, winners) if replaced is None else replaced
+    new_months = winners.select(month_key().alias("month"))
+    months = sorted(r[0] for r in replaced.select("month").unionByName(new_months).distinct().collect())
     if not months:
         return []
-    in_months = key.isin(months)
-    rows = merge_by_key(fact.where(in_months), winners, "txn_id")
+    rows = merge_by_key(fact.where(month_key().isin(months)), winners, "txn_id")
     rows = rows.withColumn("txn_month", txn_month(F.col("timestamp")))
     return store.write_months(rows.select(*FACT_COLS, *(extra or []), "txn_month"), months, version)
 
 
 def fact_changes(stored_fact: DataFrame, feeds: Feeds, target: str = "warehouse") -> DataFrame:
     """Signed change rows the pending transaction files would make to the stored fact."""
-    pending = PendingFiles(pending_files(feeds.landing_files, feeds.loaded_files, target))
+    pending = pending_files(feeds.landing_files, feeds.loaded_files, target)
     batch = txn_batch(pending_rows(feeds.txn, pending, "txn"))
     winners = txn_winners(quality.accepted(batch, "txn"))
     return change_rows(stored_fact, winners)
@@ -250,7 +237,7 @@ def fact_changes(stored_fact: DataFrame, feeds: Feeds, target: str = "warehouse"
 
 def upserted_fact(stored_fact: DataFrame, feeds: Feeds, target: str = "warehouse") -> DataFrame:
     """The fact after merging the pending transaction files (no write)."""
-    pending = PendingFiles(pending_files(feeds.landing_files, feeds.loaded_files, target))
+    pending = pending_files(feeds.landing_files, feeds.loaded_files, target)
     batch = txn_batch(pending_rows(feeds.txn, pending, "txn"))
     winners = txn_winners(quality.accepted(batch, "txn"))
     return merge_by_key(stored_fact.select(*FACT_COLS), winners, "txn_id")
@@ -264,7 +251,7 @@ def load_rejects(feeds: Feeds, stored_customers: DataFrame, target: str = "wareh
     Flagging reads the rejects twice (the earliest row per entity, then every row); with
     ``stage_dir`` they are written there once and both passes read the written copy.
     """
-    pending = PendingFiles(pending_files(feeds.landing_files, feeds.loaded_files, target))
+    pending = pending_files(feeds.landing_files, feeds.loaded_files, target)
     customers = customer_batch(pending_rows(feeds.customer, pending, "customer"))
     known = quality.known_customer_ids(stored_customers, customers)
     accounts = clean.clean_accounts_lenient(pending_rows(feeds.account, pending, "account"))

@@ -224,7 +224,7 @@ def run_summary_refresh(spark, tables_dir):
     feeds = feeds_of(spark, tables_dir)
     pending = warehouse.pending_files(feeds.landing_files, feeds.loaded_files, WAREHOUSE).where(
         F.col("entity") == "txn")
-    batch = summary.batch_id([r[0] for r in pending.select("file_name").collect()])
+    batch = summary.batch_id(pending)
     changes = materialize(spark, warehouse.fact_changes(fact, feeds), f"{path}/changes/{batch[:16]}")
     return summary.refresh_stored(spark, path, changes, batch, fact_version="after:" + batch)
 

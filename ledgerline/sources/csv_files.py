@@ -21,7 +21,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerline.sources.tables import FEED_FIELDS, join_small
+from ledgerline.sources.tables import FEED_FIELDS
 
 
 def _read_layout(spark: SparkSession, paths: list[str], header: str, fields: list[str]) -> DataFrame:
@@ -57,11 +57,11 @@ def read_landing_csv(spark: SparkSession, files: DataFrame, entity: str) -> Data
     per_split = rows.groupBy("_path", "_split").agg(F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_n"))
     earlier = Window.partitionBy("_path").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_split.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
-    numbered = join_small(rows, offsets.drop("_n"), ["_path", "_split"]).withColumn(
+    numbered = rows.join(offsets.drop("_n"), ["_path", "_split"]).withColumn(
         "line_no", (F.col("_before") + F.col("_pos") - F.col("_first") + 2).cast("long"))
     names = spark.createDataFrame([(r["path"], r["file_name"]) for r in listing], "path string, file_name string")
     names = names.select(_bare_path(F.col("path")).alias("_path"), "file_name")
-    resolved = join_small(numbered, names, "_path", "left")
+    resolved = numbered.join(names, "_path", "left")
     return resolved.select(F.coalesce("file_name", "_path").alias("file_name"), "line_no", *fields)
 
 

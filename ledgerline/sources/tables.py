@@ -23,9 +23,6 @@ FEED_FIELDS = {
 FEED_TABLE = {"customer": "customer_feed", "account": "account_feed", "txn": "txn_feed"}
 ORDER_COLS = ["file_name", "line_no"]
 
-# Largest small side (in rows) that a join may broadcast after counting it.
-BROADCAST_ROW_LIMIT = 2_000_000
-
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one Parquet table of a tables folder."""
@@ -46,15 +43,15 @@ def feed_rows(raw: DataFrame, entity: str) -> DataFrame:
     return raw.select(F.col("file_name"), F.col("line_no").cast("long"), *fields)
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer partitions than the cluster has task slots.
+def spread(df: DataFrame, scan: DataFrame | None = None) -> DataFrame:
+    """Spread rows whose scan (``df`` itself by default) yields fewer partitions than the cluster has task slots.
 
     Parsing feed text is CPU-bound; a file with few row groups would otherwise be parsed by a few
     tasks while the other cores idle. A large input already has more splits than slots, and is
     left as it is.
     """
     slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
+    if (df if scan is None else scan).rdd.getNumPartitions() < slots:
         return df.repartition(slots)
     return df
 
@@ -74,27 +71,10 @@ def file_batches(landing_files: DataFrame) -> DataFrame:
     )
 
 
-def small_enough_to_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
-    """Count a candidate build side; only a side proven small is broadcast."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner",
-               max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Join a large table to one expected to be small (per-file metadata, id lists).
-
-    The small side is broadcast only after its row count is checked; beyond the bound the join is a
-    plain shuffle join that adaptive execution plans from runtime sizes.
-    """
-    if small_enough_to_broadcast(small, max_rows):
-        small = F.broadcast(small)
-    return big.join(small, on, how)
-
-
 def with_batch_date(rows: DataFrame, landing_files: DataFrame) -> DataFrame:
     """Attach each row's file batch date from the landing manifest."""
     batches = file_batches(landing_files).select("file_name", "batch_date")
-    return join_small(rows, batches, "file_name", "left")
+    return rows.join(batches, "file_name", "left")
 
 
 def raw_feed_scan(feed: DataFrame, landing_files: DataFrame, entity: str = "txn") -> DataFrame:

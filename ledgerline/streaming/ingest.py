@@ -19,9 +19,9 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgerline.operators import clean, quality
 from ledgerline.operators.summary import build_summary, refresh_summary
 from ledgerline.operators.upsert import change_rows, last_per_key
-from ledgerline.plans.warehouse import FACT_COLS, write_fact_upsert
+from ledgerline.plans.warehouse import FACT_COLS, month_key, write_fact_upsert
 from ledgerline.sources.store import WarehouseStore
-from ledgerline.sources.tables import FEED_FIELDS, feed_rows, file_batches, join_small
+from ledgerline.sources.tables import FEED_FIELDS, feed_rows, file_batches
 from ledgerline.session import subfolders
 
 TXN_FEED_SCHEMA = "file_name string, line_no long, " + ", ".join(f"{c} string" for c in FEED_FIELDS["txn"])
@@ -51,8 +51,8 @@ def _processed_names(spark: SparkSession, path: str, before_batch: int) -> DataF
 def new_files_only(rows: DataFrame, processed: DataFrame) -> DataFrame:
     """One delivery per file name, and only names not processed before."""
     first = rows.groupBy("file_name").agg(F.min("_delivery").alias("_delivery"))
-    rows = join_small(rows, first, ["file_name", "_delivery"], "left_semi")
-    return join_small(rows, processed, "file_name", "left_anti")
+    rows = rows.join(first, ["file_name", "_delivery"], "left_semi")
+    return rows.join(processed, "file_name", "left_anti")
 
 
 def clean_per_file(rows: DataFrame) -> DataFrame:
@@ -69,7 +69,7 @@ def ingest_batch(spark: SparkSession, rows: DataFrame, batch_id: int, landing_fi
     fresh = new_files_only(rows, _processed_names(spark, f"{state_dir}/processed", batch_id))
     cleaned = clean_per_file(fresh)
     batches = file_batches(landing_files).select("file_name", "batch_date")
-    dated = join_small(cleaned, batches, "file_name", "left")
+    dated = cleaned.join(batches, "file_name", "left")
     (dated.select("file_name", "line_no", "batch_date", *clean.TXN_COLS)
      .write.mode("overwrite").partitionBy("batch_date").parquet(f"{out_dir}/batch_id={batch_id}"))
     (fresh.select("file_name").distinct().withColumn("batch_id", F.lit(batch_id))
@@ -116,13 +116,14 @@ def upsert_batch(spark: SparkSession, rows: DataFrame, batch_id: int, store: War
     winners = last.select("txn_id", "src_account_id", F.col("dst_account_id").alias("dest_account_id"), "amount",
                           "currency", "channel", F.col("ts").alias("timestamp"), "status", *POSITION)
     fact = store.table("fact_txn", extra=POSITION)
-    stored_pos = fact.select("txn_id", F.struct(*POSITION).alias("_stored_pos"))
+    stored_pos = fact.select("txn_id", F.struct(*POSITION).alias("_stored_pos"), month_key().alias("_old_month"))
     later = (winners.join(stored_pos, "txn_id", "left")
              .where(F.col("_stored_pos").isNull() | F.col("_stored_pos._src_file").isNull()
                     | (F.struct(*POSITION) > F.col("_stored_pos")))
              .drop("_stored_pos"))
     later = _materialized(spark, later, store, version)
-    manifest = write_fact_upsert(store, fact, later, version, extra=POSITION)
+    replaced = later.where(F.col("_old_month").isNotNull()).select("txn_id", F.col("_old_month").alias("month"))
+    manifest = write_fact_upsert(store, fact, later, version, replaced, extra=POSITION)
     if with_summary:
         summary = store.table("daily_summary")
         if not any(e.table_name == "daily_summary" for e in store.entries()):
