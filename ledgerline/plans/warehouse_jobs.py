@@ -13,11 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline import session
-from ledgerline.operators import clean, partitions, quality, summary
+from ledgerline.operators import clean, partitions, quality, summary, trails
 from ledgerline.plans import reports, warehouse
+from ledgerline.sources import deliveries
 from ledgerline.sources.sinks import materialize
 from ledgerline.sources.store import WarehouseStore
-from ledgerline.sources.tables import read_feed, read_table
+from ledgerline.sources.tables import FEED_TABLE, read_feed, read_table
 
 # Bounds of the published time-range reports, both inclusive.
 RANGE_LO = dt.datetime(1970, 1, 1, 0, 0, 0)
@@ -236,3 +237,33 @@ def run_summary_read(spark, tables_dir):
     version = summary.fact_version(spark, _fact_path(tables_dir))
     summary.store_summary(spark, fact, path, version)
     return summary.read_report(spark, fact, path, version)
+
+
+def run_summary_read_stale(spark, tables_dir):
+    """The daily report after a load that the stored summary does not reflect: answered from the fact."""
+    store = stored_store(spark, tables_dir)
+    path = f"{session.run_dir(spark, 'summary-stale')}/summary"
+    summary.store_summary(spark, store.table("fact_txn"), path, str(store.version()))
+    load = warehouse.load_pending(spark, store, feeds_of(spark, tables_dir), entities=("txn",))
+    return summary.read_report(spark, load.tables["fact_txn"], path, str(load.version))
+
+
+# ----- delivered files and money flows ----------------------------------------------------------
+def run_raw_csv_scan(spark, tables_dir):
+    """Every line of the delivered CSV files by header name, and whether its feed has the same line."""
+    feeds = {entity: _t(spark, tables_dir, table) for entity, table in FEED_TABLE.items()}
+    return deliveries.check_against_feeds(deliveries.delivered_lines(_t(spark, tables_dir, "landing_csv")), feeds)
+
+
+def run_blocked_funds_trace(spark, tables_dir):
+    """Accounts that money of blocked customers can have reached: when first, and over how few transfers."""
+    accounts = _t(spark, tables_dir, "wh_account").select("account_id", "customer_id")
+    blocked = _t(spark, tables_dir, "wh_customer").where("kyc = 'BLOCKED'")
+    start = accounts.join(blocked, "customer_id", "left_semi")
+    reached = trails.trace(spark, _t(spark, tables_dir, "wh_txn"), start, session.run_dir(spark, "trace"))
+    return reached.join(accounts, "account_id", "left").select("account_id", "customer_id", "first_reached_at", "min_hops")
+
+
+def run_circular_transfers(spark, tables_dir):
+    """Round trips of money over two or three accounts."""
+    return trails.round_trips(spark, _t(spark, tables_dir, "wh_txn"), session.run_dir(spark, "round-trips"))
