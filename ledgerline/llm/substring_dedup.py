@@ -1,9 +1,9 @@
-"""Removal of text that repeats across documents, by hashed line segments.
+"""Removal of text that repeats across documents, word by word.
 
-Lines are the units. A passage is often pasted into the middle of another line, so longer lines are
-cut again at places that depend only on the two words on either side: a copied passage is then cut
-in the same places wherever it stands. Segment digests are grouped over the whole corpus, the earliest
-document keeps its text, and runs of repeated segments are removed from all later ones.
+A passage repeats if all its runs of ``min_words`` words stand in an earlier document, wherever lines begin
+and end. Every such run has an anchor, the least hash of the word groups in it. Neighbouring runs mostly
+share their anchor, so anchors are grouped over the whole corpus first; only runs whose anchor stands in
+several documents are then grouped themselves. The earliest document keeps its text, all later ones lose it.
 """
 
 from __future__ import annotations
@@ -16,46 +16,57 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerline.llm.textkernel import TOKENS, Words, mix, pieces, span_hashes, split_words
+from ledgerline.llm.textkernel import TOKENS, Words, mix, pieces, span_hashes, split_words, windows
 
-# A line is cut before about one word in eight. Segments below MIN_SEGMENT words say nothing by
-# themselves; they go only where segments on both sides go.
-CUT_MASK = np.uint64(7)
-MIN_SEGMENT = 4
-# A run of repeated segments is removed from this many words on.
+# Passages are removed from this many words on.
 MIN_WORDS = 20
+# Words in a group that can be an anchor.
+GROUP_WORDS = 8
+# Size of the table of repeated anchors, as a power of two in bits (8 MB). A full table lets more runs through to
+# the exact comparison; it never loses one.
+FILTER_BITS = 26
 
 REMOVED = T.ArrayType(T.StructType([T.StructField("start", T.LongType()), T.StructField("end", T.LongType())]))
 
 
-def _segments(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """First word, end word and digest of every segment."""
-    n = len(words.row)
-    if not n:
-        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64)
-    lines = np.r_[0, np.cumsum(words.data == 10)]
-    cut = np.ones(n, bool)
-    cut[1:] = ((words.row[1:] != words.row[:-1]) | (lines[words.start[1:]] != lines[words.start[:-1]])
-               | (mix(words.hash[:-1] * np.uint64(3) + words.hash[1:]) & CUT_MASK == 0))
-    first = np.flatnonzero(cut)
-    end = np.r_[first[1:], n]
-    return first, end, span_hashes(words.hash, first, end)
+def _split(texts: pa.Array) -> Words:
+    return split_words(texts, TOKENS, spaceless=True)
+
+
+def _anchors(words: Words, first: np.ndarray, size: int) -> np.ndarray:
+    """Least hash of the word groups in each run of ``size`` words that begins at ``first``."""
+    group = min(GROUP_WORDS, size)
+    at = np.arange(max(0, len(words.row) - group + 1))
+    least, width, want = span_hashes(words.hash, at, at + group), 1, size - group + 1
+    while width < want:
+        step = min(width, want - width)
+        least = np.minimum(least[:-step], least[step:])
+        width += step
+    return least[first]
 
 
 def _key(row: np.ndarray, digest: np.ndarray) -> np.ndarray:
     return mix(digest ^ mix(row.astype(np.uint64) + np.uint64(1)))
 
 
-def segment_digests(docs: DataFrame) -> DataFrame:
-    """Distinct ``(doc_id, digest)`` of the segments of each text."""
+def run_digests(docs: DataFrame, size: int, repeated: np.ndarray | None = None) -> DataFrame:
+    """Distinct ``(doc_id, digest)`` of each text: anchors, or the runs whose anchor is in the table ``repeated``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in pieces(batch, "text"):
-                words = split_words(part.column("text"), TOKENS)
-                first, end, digest = _segments(words)
-                long_ = end - first >= MIN_SEGMENT
-                row, digest = words.row[first[long_]], digest[long_]
+                words = _split(part.column("text"))
+                first, digest = windows(words, size)
+                anchor = _anchors(words, first, size)
+                if repeated is None:
+                    new = np.ones(len(first), bool)
+                    new[1:] = (anchor[1:] != anchor[:-1]) | (words.row[first[1:]] != words.row[first[:-1]])
+                    first, digest = first[new], anchor[new]
+                else:
+                    slot = anchor >> np.uint64(64 - FILTER_BITS)
+                    hit = (repeated[slot >> np.uint64(6)] >> (slot & np.uint64(63))) & np.uint64(1) == 1
+                    first, digest = first[hit], digest[hit]
+                row = words.row[first]
                 _, once = np.unique(_key(row, digest), return_index=True)
                 once.sort()
                 yield pa.record_batch([part.column("doc_id").take(pa.array(row[once])),
@@ -65,45 +76,54 @@ def segment_digests(docs: DataFrame) -> DataFrame:
             .mapInArrow(run, "doc_id long, digest long"))
 
 
-def _cut(part: pa.RecordBatch, min_words: int) -> tuple[pa.Array, pa.Array]:
-    """Texts without their repeated runs, and the removed spans in characters of the original."""
-    words = split_words(part.column("text"), TOKENS)
-    first, end, digest = _segments(words)
-    row = words.row[first]
-    key = _key(row, digest)
-    gone = np.ones(len(first), bool)
-    gone[np.unique(key, return_index=True)[1]] = False  # stood earlier in the same text
+def _keepers(digests: DataFrame) -> DataFrame:
+    """The first document of each digest that several documents have."""
+    return (digests.groupBy("digest").agg(F.min("doc_id").alias("keeper"), F.max("doc_id").alias("last"))
+            .where("keeper < last").select("digest", "keeper"))
+
+
+def _table(digests: DataFrame) -> np.ndarray:
+    """Bits of all digests in a table of fixed size."""
+    slot = F.shiftrightunsigned("digest", 64 - FILTER_BITS)
+    packed = (digests.select(F.shiftright(slot, 6).alias("word"), F.expr(
+        f"shiftleft(1L, cast(shiftrightunsigned(digest, {64 - FILTER_BITS}) & 63 as int))").alias("bit"))
+        .groupBy("word").agg(F.bit_or("bit").alias("bits")).toArrow())
+    table = np.zeros(1 << (FILTER_BITS - 6), np.uint64)
+    table[np.asarray(packed["word"])] = np.asarray(packed["bits"]).view(np.uint64)
+    return table
+
+
+def _cut(part: pa.RecordBatch, size: int) -> tuple[pa.Array, pa.Array]:
+    """Texts without their repeated passages, and the removed spans in characters of the original."""
+    words = _split(part.column("text"))
+    first, digest = windows(words, size)
+    key = _key(words.row[first], digest)
+    # A run also goes if it stood earlier in the same text, without overlapping it.
+    _, earliest, which = np.unique(key, return_index=True, return_inverse=True)
+    gone = first - first[earliest[which]] >= size
     lists = part.column("_later_digests")
     if lists.null_count < len(lists):
         owner = np.repeat(np.arange(len(lists)), np.asarray(lists.value_lengths().fill_null(0)))
         gone |= np.isin(key, _key(owner, np.asarray(lists.flatten()).view(np.uint64)))
-    size = end - first
-    short = size < MIN_SEGMENT
-    gone &= ~short
+    steps = np.zeros(len(words.row) + 1, np.int64)
+    steps[first[gone]] += 1
+    steps[first[gone] + size] -= 1
+    covered = np.cumsum(steps)[:-1] > 0
+    edge = np.ones(len(covered) + 1, bool)
+    edge[1:-1] = (covered[1:] != covered[:-1]) | (words.row[1:] != words.row[:-1])
+    edge = np.flatnonzero(edge)
     texts = part.column("text").to_pylist()
     spans: list[list[dict]] = [[] for _ in texts]
-    bounds = np.searchsorted(row, np.arange(len(texts) + 1))
-    for r in np.unique(row[gone]).tolist():
-        lo, hi = int(bounds[r]), int(bounds[r + 1])
-        base, stop = int(words.offsets[r]), int(words.offsets[r + 1])
-        raw, cuts, k = words.data[base:stop], [], lo
-        while k < hi:
-            if not gone[k]:
-                k += 1
-                continue
-            last = j = k
-            while j < hi and (gone[j] or short[j]):
-                last = j if gone[j] else last
-                j += 1
-            if size[k:last + 1].sum() >= min_words:
-                a = int(words.start[first[k]]) - base
-                b = int(words.start[first[last + 1]]) - base if last + 1 < hi else stop - base
-                cuts.append((a, b))
-            k = j
+    for a, b in zip(edge[:-1].tolist(), edge[1:].tolist(), strict=True):
+        if covered[a]:
+            r = int(words.row[a])
+            stop = words.start[b] if b < len(covered) and words.row[b] == r else words.offsets[r + 1]
+            spans[r].append({"start": int(words.start[a] - words.offsets[r]), "end": int(stop - words.offsets[r])})
+    for r, cuts in enumerate(spans):
         if cuts:
-            chars = np.r_[0, np.cumsum((raw & 0xC0) != 0x80)]
-            spans[r] = [{"start": int(chars[a]), "end": int(chars[b])} for a, b in cuts]
-            edges = [0, *(x for ab in spans[r] for x in ab.values()), len(texts[r])]
+            chars = np.r_[0, np.cumsum((words.data[words.offsets[r]:words.offsets[r + 1]] & 0xC0) != 0x80)]
+            spans[r] = [{k: int(chars[at]) for k, at in cut.items()} for cut in cuts]
+            edges = [0, *(x for cut in spans[r] for x in cut.values()), len(texts[r])]
             texts[r] = "".join(texts[r][a:b] for a, b in zip(edges[::2], edges[1::2], strict=True))
     return pa.array(texts, pa.string()), pa.array(spans, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())])))
 
@@ -111,16 +131,16 @@ def _cut(part: pa.RecordBatch, min_words: int) -> tuple[pa.Array, pa.Array]:
 def remove_repeats(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """``docs`` with repeated passages cut out of ``text``, and the spans in ``removed``.
 
-    Of equal segments the one in the document with the smallest ``doc_id`` stays, and in it the
-    first; spans are ``[start, end)`` in characters of the original text. Every row
+    Of equal passages of at least ``min_words`` words the one in the document with the smallest ``doc_id``
+    stays, and in it the first; spans are ``[start, end)`` in characters of the original text. In scripts
+    without spaces each character counts as a word. Every row
     comes back with its other columns; an input column named ``removed`` is replaced. Null and
     empty texts stay as they are. Rows that share a ``doc_id`` count as one document, so
     they do not empty each other; a row without ``doc_id`` loses only what it repeats itself.
     """
     docs = docs.drop("removed", "_later_digests")
-    digests = segment_digests(docs)
-    keepers = digests.groupBy("digest").agg(F.min("doc_id").alias("keeper"), F.count("*").alias("n")).where("n > 1")
-    later = (digests.join(keepers.select("digest", "keeper"), "digest").where("doc_id > keeper")
+    runs = run_digests(docs, min_words, _table(_keepers(run_digests(docs, min_words))))
+    later = (runs.join(_keepers(runs), "digest").where("doc_id > keeper")
              .groupBy(F.col("doc_id").alias("_later_id")).agg(F.collect_list("digest").alias("_later_digests")))
     joined = docs.join(later, docs["doc_id"] == later["_later_id"], "left").drop("_later_id")
     schema = T.StructType([*docs.schema.fields, T.StructField("removed", REMOVED)])

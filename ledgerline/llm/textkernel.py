@@ -116,14 +116,29 @@ def prefix_sums(values: np.ndarray) -> np.ndarray:
     return out
 
 
-def split_words(texts: pa.Array, classes: np.ndarray = PROSE) -> Words:
-    """Maximal runs of bytes of one class, hashed without regard to ASCII case."""
+def _spaceless(data: np.ndarray) -> np.ndarray:
+    """First bytes and ends of all characters of scripts that set no spaces between words."""
+    lead = np.flatnonzero(data >= 0xE0)
+    a, b = data[lead], data[lead + 1]
+    on = (((a >= 0xE3) & (a <= 0xE9)) | ((a == 0xF0) & (b >= 0xA0) & (b <= 0xAF))  # Chinese, Japanese
+          | ((a == 0xE0) & (b >= 0xB8) & (b <= 0xBB))  # Thai, Lao
+          | ((a == 0xE1) & (((b >= 0x80) & (b <= 0x82)) | (b == 0x9E) | (b == 0x9F))))  # Burmese, Khmer
+    return np.r_[lead[on], lead[on] + np.where(a[on] == 0xF0, 4, 3)]
+
+
+def split_words(texts: pa.Array, classes: np.ndarray = PROSE, spaceless: bool = False) -> Words:
+    """Maximal runs of bytes of one class, hashed without regard to ASCII case.
+
+    With ``spaceless``, each character of a script without spaces between words is a word.
+    """
     data, offsets = utf8(texts)
     n = len(data)
     kind = classes[data]
     edge = np.ones(n + 1, bool)
     edge[1:n] = kind[1:] != kind[:-1]
     edge[offsets] = True
+    if spaceless:
+        edge[_spaceless(data)] = True
     cut = np.flatnonzero(edge)
     start, end = cut[:-1], cut[1:]
     keep = kind[start] != SPACE if n else np.zeros(0, bool)

@@ -84,6 +84,29 @@ def test_repeats_go_from_later_documents_only(spark):
     assert later.index(passage) <= span.start and span.end <= later.index(passage) + len(passage) + 60
 
 
+def test_unique_short_lines_stay_between_repeated_ones(spark):
+    labels = [f"the {prose(i, 5)} of this" for i in range(6)]
+    rows = [(d, "\n".join(f"{label}\n{prose(100 * d + i, 2)}" for i, label in enumerate(labels))) for d in (1, 2)]
+    form = "\n".join(f"name of the keeper here\n{prose(900 + i, 2)}" for i in range(12))
+    got = {r.doc_id: r.text for r in substring_dedup.remove_repeats(frame(spark, [*rows, (3, form)])).collect()}
+    assert got == dict([*rows, (3, form)])
+
+
+def test_repeats_in_short_lines_and_without_spaces(spark):
+    words = prose(21, 60).split()
+    verse = "\n".join(" ".join(words[i:i + 3]) for i in range(0, 60, 3))
+    pick = random.Random(22)
+    signs = "".join(chr(pick.randrange(0x4E00, 0x9000)) for _ in range(60))  # made up for the test
+    rows = [(1, verse), (2, "before\n" + verse + "\nafter"), (3, signs), (4, "\u524d" + signs + "\u5f8c")]
+    got = {r.doc_id: r.text for r in substring_dedup.remove_repeats(frame(spark, rows)).collect()}
+    assert got == {1: verse, 2: "before\nafter", 3: signs, 4: "\u524d\u5f8c"}
+
+
+def test_a_text_keeps_the_first_of_its_own_repeats(spark):
+    got = substring_dedup.remove_repeats(frame(spark, [(1, "la " * 100)])).collect()
+    assert got[0].text == "la " * 20
+
+
 def test_leaks_with_other_values_need_consistent_slots(spark):
     item = "the train from Paris leaves at 10 and a second train follows 10 minutes later so both of them reach Lyon before noon today"
     changed = item.replace("10", "25").replace("Paris", "Rome")
