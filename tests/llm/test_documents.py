@@ -102,6 +102,13 @@ def test_repeats_in_short_lines_and_without_spaces(spark):
     assert got == {1: verse, 2: "before\nafter", 3: signs, 4: "\u524d\u5f8c"}
 
 
+def test_passages_inside_lines_go_to_the_word(spark):
+    passages = [prose(300 + i, 51) for i in range(40)]
+    rows = [(i, f"start{i} {p} end{i}") for i, p in enumerate(passages)] + [(100 + i, f"{prose(i, 9)} x {p} y {prose(50 + i, 9)}") for i, p in enumerate(passages)]
+    got = {r.doc_id: r.text for r in substring_dedup.remove_repeats(frame(spark, rows)).collect()}
+    assert got == {i: t if i < 100 else t.replace(passages[i - 100] + " ", "") for i, t in rows}
+
+
 def test_a_text_keeps_the_first_of_its_own_repeats(spark):
     got = substring_dedup.remove_repeats(frame(spark, [(1, "la " * 100)])).collect()
     assert got[0].text == "la " * 20
