@@ -134,6 +134,25 @@ def test_license_notices(spark):
         license_scan.prepare({"short": ["MIT"]})
 
 
+def test_related_licenses_are_told_apart(spark):
+    texts = {
+        "GPL-2.0": "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as published "
+                   "by the Free Software Foundation; either version 2 of the License, or (at your option) any later version.",
+        "AGPL-3.0": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published "
+                    "by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
+        "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not distributed with this file, "
+                   "You can obtain one at http://mozilla.org/MPL/2.0/.",
+        "ISC": "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted, provided that the above "
+               "copyright notice and this permission notice appear in all copies.",
+        "Unlicense": "This is free and unencumbered software released into the public domain.",
+        "CC-BY-SA-4.0": "This work is licensed under the Creative Commons Attribution-ShareAlike 4.0 International License.",
+        "LGPL-2.1": license_scan.NOTICES["LGPL-2.1"][-1], "GPL-3.0": license_scan.NOTICES["GPL-3.0"][-1], "CC0-1.0": license_scan.NOTICES["CC0-1.0"][-1],
+    }
+    rows = [(i, prose(i, 40) + "\n" + text + "\n" + prose(i + 50, 40)) for i, text in enumerate(texts.values())]
+    got = sorted((r.doc_id, r.license) for r in license_scan.scan(frame(spark, rows)).collect())
+    assert got == list(enumerate(texts))
+
+
 def test_empty_tables(spark):
     empty = frame(spark, [])
     items = spark.createDataFrame([], "item_id long, text string")
