@@ -184,6 +184,8 @@ def _matches(texts: pa.Array, templates: Templates) -> Iterator[tuple[int, str,
     shared = np.r_[0, np.cumsum(np.isin(hashes, np.concatenate(templates.shingles)))]
     if not shared[-1]:
         return
+    begin = np.flatnonzero(np.r_[True, row[1:] != row[:-1]])
+    count = np.diff(np.r_[begin, len(row)])
     needed: dict[int, float] = {}
     for size, shingles in zip(templates.sizes.tolist(), templates.shingles, strict=True):
         needed[size] = min(needed.get(size, np.inf), MIN_CONTAINED * len(shingles))
@@ -198,9 +200,12 @@ def _matches(texts: pa.Array, templates: Templates) -> Iterator[tuple[int, str,
         # Around a match stand at least the shingles it needs.
         around = shared[np.minimum(start + size + step, len(hashes))] - shared[np.maximum(start - step, 0)]
         start = start[around >= needed[size]]
+        # A text with fewer shingles is one window; its last shingle fills the rest, which changes no minimum.
+        start = np.r_[start, begin[(count < size) & (shared[begin + count] - shared[begin] >= needed[size])]]
+        filled = np.minimum(start[:, None] + np.arange(size), (begin + count)[np.searchsorted(begin, start, "right") - 1][:, None] - 1)
         keys = np.array(sorted(table), np.uint64)
         hit: set[tuple[int, int]] = set()
-        for band in _band_keys(hashes[start[:, None] + np.arange(size)]) if len(start) else ():
+        for band in _band_keys(hashes[filled]) if len(start) else ():
             at = np.flatnonzero(np.isin(band, keys))
             hit.update((int(start[i]), t) for i in at for t in table[int(band[i])])
         for at, t in sorted(hit):

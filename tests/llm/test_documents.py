@@ -153,6 +153,12 @@ def test_related_licenses_are_told_apart(spark):
     assert got == list(enumerate(texts))
 
 
+def test_a_text_may_be_shorter_than_the_notice(spark):
+    short = license_scan.NOTICES["MIT"][1].rsplit(" ", 2)[0]
+    got = license_scan.scan(frame(spark, [(1, short), (2, "x"), (3, prose(1, 30))])).collect()
+    assert [(r.doc_id, r.license, r.start, r.end) for r in got] == [(1, "MIT", 0, len(short))]
+
+
 def test_empty_tables(spark):
     empty = frame(spark, [])
     items = spark.createDataFrame([], "item_id long, text string")
