@@ -2,7 +2,8 @@
 
 Every node of a page gets the characters per tag below it, lowered by how much of its text is links.
 The node whose children's densities have the greatest sum holds the article. The lowest density on its
-path up to the body is the threshold that other parts of the page must reach to belong to it.
+path up to the body is the threshold that other parts of the page must reach to belong to it. Words such as
+"sidebar" in class, id or role mark furniture, but never what holds the article, and in it only thin parts.
 """
 
 from __future__ import annotations
@@ -32,17 +33,18 @@ share|social|related|recommended|widget|complementary|contentinfo|search)(?:$|[\
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 BLOCKS = frozenset("""address article aside blockquote body caption center dd details div dl dt fieldset figcaption figure footer form h1
 h2 h3 h4 h5 h6 header hr html legend li main nav ol p pre section summary table tbody td tfoot th thead tr ul""".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # An opening tag closes an open element of these kinds before it.
 CLOSES = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"), "td": ("td", "th"), "th": ("td", "th"), "option": ("option",)}
 SCOPES = frozenset("ul ol dl table tbody thead tfoot article section div main body".split())
 
 
 class Node:
-    __slots__ = ("tag", "parent", "children", "apart", "chars", "links", "tags", "link_tags", "density")
+    __slots__ = ("tag", "parent", "children", "apart", "marked", "chars", "heads", "links", "tags", "link_tags", "density")
 
-    def __init__(self, tag: str, parent: Node | None, apart: bool):
-        self.tag, self.parent, self.apart, self.children = tag, parent, apart, []
-        self.chars = self.links = self.tags = self.link_tags = 0
+    def __init__(self, tag: str, parent: Node | None, apart: bool, marked: bool = False):
+        self.tag, self.parent, self.apart, self.marked, self.children = tag, parent, apart, marked, []
+        self.chars = self.heads = self.links = self.tags = self.link_tags = 0
         self.density = 0.0
 
 
@@ -97,9 +99,8 @@ def parse(page: str) -> tuple[Node, list[Node]]:
         while inside is not root and inside.tag not in ("article", "main"):
             inside = inside.parent
         words = " ".join(a or b or c for a, b, c in LABEL.findall(rest))
-        apart = at.apart or name in APART or (name == "header" and inside is root) or bool(
-            words and name not in ("article", "main") and NOISE.search(words))
-        node = Node(name, at, apart)
+        apart = at.apart or name in APART or (name == "header" and inside is root)
+        node = Node(name, at, apart, bool(words and name not in ("article", "main") and NOISE.search(words)))
         at.children.append(node)
         nodes.append(node)
         at = node
@@ -114,9 +115,12 @@ def measure(root: Node, nodes: list[Node]) -> None:
         node.chars += sum(len(x) - x.count(" ") - x.count("\n") for x in node.children if isinstance(x, str))
         if node.tag == "a":
             node.links, node.link_tags = node.chars, node.tags + 1
+        if node.tag in HEADINGS:
+            node.heads = node.chars
         up = node.parent
         if up is not None:
             up.chars += node.chars
+            up.heads += node.heads
             up.links += node.links
             up.tags += node.tags + 1
             up.link_tags += node.link_tags
@@ -137,13 +141,16 @@ def main_text(page: str | None) -> str:
     measure(root, nodes)
     sums = {id(n): sum(c.density for c in n.children if isinstance(c, Node)) + (n.density if any(
         isinstance(c, str) and not c.isspace() for c in n.children) else 0.0) for n in nodes if not n.apart}
-    best = max((n for n in nodes if not n.apart), key=lambda n: sums[id(n)])
+    best = _densest(nodes, sums)
     least, node = best.density, best
     while node is not None:
         least = min(least, node.density)
         if node.tag in ("article", "main"):
             best = node
         node = node.parent
+    for node in nodes:  # a marked part of the article is furniture only if it is thin and no heading
+        if node.marked and (node.density >= least > 0 or 2 * node.heads >= node.chars) and _holds(best, node):
+            node.marked = False
     parts: list[str | None] = []
 
     def walk(top: Node, taken: bool) -> None:
@@ -151,7 +158,7 @@ def main_text(page: str | None) -> str:
         while todo:
             x, taken = todo.pop()
             if isinstance(x, Node):
-                if not x.apart:
+                if not x.apart and not x.marked:
                     taken = taken or x is best or (x.tag in BLOCKS and x.density >= least > 0 and not _holds(x, best) and _beside(x, best))
                     todo.extend((c, taken) for c in reversed(x.children))
             elif taken:
@@ -163,6 +170,29 @@ def main_text(page: str | None) -> str:
     return "\n".join(x for x in lines if x)
 
 
+def _densest(nodes: list[Node], sums: dict[int, float]) -> Node:
+    """The node that holds the article; marks on the way to it are taken back."""
+    whole = [n for n in nodes if n.tag in ("article", "main") and not n.apart and n.chars > n.links]
+    if whole:
+        inner = [max((n for n in whole if n.tag == tag), key=lambda n: n.chars - n.links, default=None) for tag in ("article", "main")]
+    else:
+        inner = [max((n for n in nodes if not n.apart and not n.marked), key=lambda n: sums[id(n)])]
+    for node in inner:
+        while node is not None:
+            node.marked, node = False, node.parent
+    clear: set[int] = set()
+    for node in nodes:  # parents come first
+        if not node.apart and not node.marked and (node.parent is None or id(node.parent) in clear):
+            clear.add(id(node))
+    best = max((n for n in nodes if id(n) in clear), key=lambda n: sums[id(n)] - sum(
+        c.density for c in n.children if isinstance(c, Node) and c.marked))
+    if not any(isinstance(c, str) and not c.isspace() for n in nodes if id(n) in clear for c in n.children):
+        best = node = max((n for n in nodes if not n.apart), key=lambda n: sums[id(n)])  # all text is marked
+        while node is not None:
+            node.marked, node = False, node.parent
+    return best
+
+
 def _holds(node: Node, other: Node | None) -> bool:
     while other is not None and other is not node:
         other = other.parent
