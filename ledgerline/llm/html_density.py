@@ -148,7 +148,12 @@ def main_text(page: str | None) -> str:
         if node.tag in ("article", "main"):
             best = node
         node = node.parent
+    core, end = best, nodes[-1]
+    if best.tag not in ("article", "main"):
+        best, end = _joined(nodes, best)
     for node in nodes:  # a marked part of the article is furniture only if it is thin and no heading
+        if node is end:
+            break
         if node.marked and (node.density >= least > 0 or 2 * node.heads >= node.chars) and _holds(best, node):
             node.marked = False
     parts: list[str | None] = []
@@ -158,8 +163,9 @@ def main_text(page: str | None) -> str:
         while todo:
             x, taken = todo.pop()
             if isinstance(x, Node):
-                if not x.apart and not x.marked:
-                    taken = taken or x is best or (x.tag in BLOCKS and x.density >= least > 0 and not _holds(x, best) and _beside(x, best))
+                menu = taken and x.tag in BLOCKS and x.density < least and 2 * x.links > x.chars and best.tag not in ("article", "main")
+                if not x.apart and not x.marked and not menu:
+                    taken = taken or x is best or (x.tag in BLOCKS and x.density >= least > 0 and not _holds(x, core) and _beside(x, core))
                     todo.extend((c, taken) for c in reversed(x.children))
             elif taken:
                 parts.append(x)
@@ -193,6 +199,21 @@ def _densest(nodes: list[Node], sums: dict[int, float]) -> Node:
     return best
 
 
+def _joined(nodes: list[Node], best: Node) -> tuple[Node, Node]:
+    """The lowest node that holds ``best`` and all other dense text of the page, and the last part of that text."""
+    clear, parts = set(), [best]
+    for node in nodes:
+        if not node.apart and not node.marked and (node.parent is None or id(node.parent) in clear):
+            clear.add(id(node))
+            if node.tag in BLOCKS and 2 * node.density >= best.density > 0 and any(isinstance(c, str) and not c.isspace() for c in node.children):
+                parts.append(node)
+    top = best
+    for part in parts:
+        while not _holds(top, part):
+            top = top.parent
+    return top, parts[-1]
+
+
 def _holds(node: Node, other: Node | None) -> bool:
     while other is not None and other is not node:
         other = other.parent

@@ -18,3 +18,12 @@ def test_a_labelled_wrapper_does_not_empty_the_page():
     for inner in (f"<main><p>{TEXT}</p></main>", f"<div><p>{TEXT}</p><p>{TEXT}</p></div>", f"<p>{TEXT}</p><p>{TEXT}</p>"):
         got = main_text(f"<body><div class='has-sidebar sidebar'>{inner}</div><div class='menu'>{MENU}</div></body>")
         assert set(got.split("\n")) == {TEXT.strip()}
+
+
+def test_an_article_in_sections_is_kept_whole():
+    page = (f"<body><div>{MENU}</div><div><h1>High water</h1><div><p>{TEXT * 3}</p><p>{TEXT * 3}</p></div><h2>Later</h2>Bare words."
+            f"<div><p>Short.</p><p>Also short.</p></div><div><div><p>{TEXT * 2}</p></div></div></div>"
+            f"<div class='comments'><p>{TEXT.upper()}</p></div><div>All rights reserved</div></body>")
+    text = TEXT.strip()
+    assert main_text(page).split("\n") == ["High water", " ".join([text] * 3), " ".join([text] * 3), "Later", "Bare words.", "Short.", "Also short.",
+                                           " ".join([text] * 2)]
