@@ -2,7 +2,8 @@
 
 Texts and items become templates: numbers, names and units of measure turn into typed
 placeholders. Windows of template words are hash-joined. Then the slots are checked: along a
-match, each value of the item must stand for one value of the document and the other way round.
+match, each value of the item must stand for one value of the document. Where one stands for several, only the
+windows with unchanged values count.
 """
 
 from __future__ import annotations
@@ -125,12 +126,14 @@ def find_leaks(spark: SparkSession, docs: DataFrame, benchmark: DataFrame, min_s
     hits = (found.select(F.col("id").alias("doc_id"), F.col("at").alias("doc_at"), "window", F.col("slots").alias("theirs"))
             .join(items.select(F.col("id").alias("item_id"), "at", "window", "slots"), "window")
             .withColumn("pairs", F.filter(F.arrays_zip("slots", "theirs"), lambda p: p["slots"] != 0)))
+    unchanged = F.forall("pairs", lambda p: p["slots"] == p["theirs"])
     runs = (hits.groupBy("doc_id", "item_id", (F.col("doc_at") - F.col("at")).alias("shift"))
-            .agg(F.collect_set("at").alias("ats"), F.array_distinct(F.flatten(F.collect_set("pairs"))).alias("pairs"))
-            .where((F.size("pairs") == F.size(F.array_distinct("pairs.slots")))
-                   & (F.size("pairs") == F.size(F.array_distinct("pairs.theirs")))))
+            .agg(F.collect_set("at").alias("ats"), F.collect_set(F.when(unchanged, F.col("at"))).alias("same_ats"),
+                 F.array_distinct(F.flatten(F.collect_set("pairs"))).alias("pairs"))
+            .withColumn("identical", F.when(unchanged, F.col("ats")))
+            .withColumn("ats", F.when(F.size("pairs") == F.size(F.array_distinct("pairs.slots")), F.col("ats")).otherwise(F.col("same_ats"))))
     shares = runs.groupBy("doc_id", "item_id").agg(
         F.size(F.array_distinct(F.flatten(F.collect_list("ats")))).alias("n"),
-        F.bool_and(F.forall("pairs", lambda p: p["slots"] == p["theirs"])).alias("same_values"))
+        F.size(F.array_distinct(F.flatten(F.collect_list("identical")))).alias("n_identical")).withColumn("same_values", F.col("n_identical") == F.col("n"))
     return (shares.join(sizes, "item_id").withColumn("share", F.col("n") / F.col("windows"))
             .where(F.col("share") >= min_share).select("doc_id", "item_id", "share", "same_values"))

@@ -124,6 +124,15 @@ def test_leaks_with_other_values_need_consistent_slots(spark):
     assert got == {(1, 7, True), (2, 7, False)}
 
 
+def test_leaks_where_values_meet_or_one_mention_differs(spark):
+    sums = "a farmer has 3 red baskets in the barn and buys 5 more at the market so how many baskets are there now"
+    tale = " ".join(f"then {prose(i, 12)} and Paris slept" for i in range(6))
+    rows = [(1, sums.replace("3", "4").replace("5", "4")), (2, tale.replace("Paris", "Rome", 1)), (3, tale)]
+    items = spark.createDataFrame([(7, sums), (8, tale)], "item_id long, text string")
+    got = {(r.doc_id, r.item_id, r.same_values) for r in decontaminate.find_leaks(spark, frame(spark, rows), items).collect()}
+    assert got == {(1, 7, False), (2, 8, False), (3, 8, True)}
+
+
 def test_license_notices(spark):
     notice = license_scan.NOTICES["MIT"][1]
     rows = [(1, "é Licensed under the Apache License, Version 2.0."), (2, prose(2, 300) + " " + notice + " " + prose(3, 50)), (3, "the license of a driver"), (4, None), (5, "")]
