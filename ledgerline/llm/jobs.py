@@ -2,7 +2,7 @@
 
 The folder holds ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (doc_id, quality,
 toxic), ``benchmark`` (item_id, text), ``pages`` (page_id, url, html) and ``embeddings`` (vec_id,
-embedding). Tokenizer files are looked up in the folder named by ``TOKENIZER_DIR``.
+embedding, label). Tokenizer files are looked up in the folder named by ``TOKENIZER_DIR``.
 """
 
 from __future__ import annotations
@@ -12,8 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import (decontaminate, html_density, license_scan, multi_index, quality, sentencepiece_lattice,
-                            simhash, substring_dedup, token_store, toxicity)
+from ledgerline.llm import (chat_masks, decontaminate, html_density, license_scan, multi_index, quality, resampling,
+                            sentencepiece_lattice, simhash, substring_dedup, token_store, toxicity, vector_codes)
 from ledgerline.llm.sampling import fold
 
 
@@ -84,3 +84,20 @@ def run_sentence_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = sentencepiece_lattice.encode(spark, _table(spark, tables_dir, "documents").select("doc_id", "text"), model)
     return docs.select("doc_id", F.size("ids").alias("n_pieces"), "ids",
                        (sentencepiece_lattice.decode("ids", model) == F.coalesce("text", F.lit(""))).alias("round_trip"))
+
+
+def run_vector_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Eight-byte codes of all vectors, their errors, and a digest of the codebooks."""
+    codes, books = vector_codes.compress(spark, _table(spark, tables_dir, "embeddings"))
+    return vector_codes.with_label_error(codes).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(vector_codes.books_digest(books)).alias("codebooks_sha256"))
+
+
+def chat_digests(conversations: DataFrame) -> DataFrame:
+    """All conversations formatted as tokens with a loss mask, and digests of what reads back from them."""
+    return chat_masks.chat_digests(conversations, _tokenizer("byte_bpe_50k.json"))
+
+
+def run_importance_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weight of every document by its likeness to the benchmark texts, and the tenth drawn by it."""
+    return resampling.resample(spark, _table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
