@@ -9,6 +9,7 @@ partition column, the same bounds are clamped onto it so whole months are pruned
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -54,19 +55,26 @@ def time_range(fact: DataFrame, lo: dt.datetime, hi: dt.datetime) -> DataFrame:
     return fact.where(cond)
 
 
+def _within(ts: Column, month: dt.date) -> Column:
+    """Whether ``ts`` lies in one monthly partition, as bounds that reach the Parquet scan."""
+    if month == CATCH_ALL_MONTH:
+        return ts < _ntz(FIRST_MONTH_START)
+    end = next_month(month)
+    return (ts >= _ntz(dt.datetime(month.year, month.month, 1))) & (ts < _ntz(dt.datetime(end.year, end.month, 1)))
+
+
+def in_months(ts: Column, months: list[str | None]) -> Column:
+    """Whether ``ts`` lies in any of the ``yyyy-MM-dd`` months; None stands for rows without a time."""
+    return reduce(Column.__or__, [ts.isNull() if m is None else _within(ts, dt.date.fromisoformat(m)) for m in months])
+
+
 def month_rows(fact: DataFrame, month: dt.date) -> DataFrame:
     """The rows of one monthly partition.
 
     Written as a range on ``timestamp`` so the Parquet reader skips row groups; a partitioned fact
     additionally prunes to the one ``txn_month`` folder.
     """
-    if month == CATCH_ALL_MONTH:
-        cond = F.col("timestamp") < _ntz(FIRST_MONTH_START)
-    else:
-        start = dt.datetime(month.year, month.month, 1)
-        end_month = next_month(month)
-        cond = (F.col("timestamp") >= _ntz(start)) & (
-            F.col("timestamp") < _ntz(dt.datetime(end_month.year, end_month.month, 1)))
+    cond = _within(F.col("timestamp"), month)
     if "txn_month" in fact.columns:
         cond = cond & (F.col("txn_month") == _date(month))
     return fact.where(cond)

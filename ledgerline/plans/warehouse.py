@@ -12,20 +12,22 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.operators import clean, quality
-from ledgerline.operators.partitions import txn_month
+from ledgerline.operators.summary import build_summary, refresh_summary
 from ledgerline.operators.upsert import change_rows, last_per_key, merge_by_key
 from ledgerline.sources.schemas import DIM_ACCOUNT, FACT_TXN
 from ledgerline.sources.sinks import materialize
-from ledgerline.sources.store import NULL_MONTH, WarehouseStore
+from ledgerline.sources.store import MERGED, WarehouseStore, part_name, part_value
 from ledgerline.sources.tables import feed_rows, file_batches, spread
 
 ENTITIES = ("customer", "account", "txn")
 ACCOUNT_DIM_COLS = [f.name for f in DIM_ACCOUNT.fields]
 FACT_COLS = [f.name for f in FACT_TXN.fields]
+# Feed position of a fact row that came from a stream, and the names that feed order goes by.
+POSITION, SOURCE = ["_src_file", "_src_line"], ["file_name", "line_no"]
 
 
 class LoadRejected(RuntimeError):
@@ -121,6 +123,8 @@ def load_pending(spark: SparkSession, store: WarehouseStore, feeds: Feeds,
     Returns the resulting tables, a per-entity report (n_before, n_inserted, n_updated,
     n_rejected, n_after) and the quarantined rows with ``is_first`` flags.
     """
+    if store.changes("fact_txn") is not None:  # what a stream appended comes before this load
+        merge_changes(spark, store, with_summary=store.table_version("daily_summary") >= 0)
     applied = store.applied_files(target).withColumn("target", F.lit(target))
     loaded = feeds.loaded_files.select("file_name", "target").unionByName(applied)
     version = store.version() + 1
@@ -138,9 +142,8 @@ def load_pending(spark: SparkSession, store: WarehouseStore, feeds: Feeds,
         winners = customer_dim_rows(ok)
         n_ins, n_upd = _winner_counts(customers, winners, "customer_id")
         n_before = customers.count()
-        entry = store.write_whole("dim_customer", merge_by_key(customers, winners, "customer_id"), version)
-        manifest.append(entry)
-        customers = spark.read.parquet(entry[3])
+        manifest += write_dim_upsert(store, "dim_customer", winners, version)
+        customers = store.table("dim_customer", written=manifest)
         rejects.append(rej)
         report.append(("customer", n_before, n_ins, n_upd, rej))
     tables["dim_customer"] = customers
@@ -153,9 +156,8 @@ def load_pending(spark: SparkSession, store: WarehouseStore, feeds: Feeds,
         winners = account_winners(ok)
         n_ins, n_upd = _winner_counts(accounts, winners, "account_id")
         n_before = accounts.count()
-        entry = store.write_whole("dim_account", merge_by_key(accounts, winners, "account_id"), version)
-        manifest.append(entry)
-        accounts = spark.read.parquet(entry[3])
+        manifest += write_dim_upsert(store, "dim_account", winners, version)
+        accounts = store.table("dim_account", written=manifest)
         rejects.append(rej)
         report.append(("account", n_before, n_ins, n_upd, rej))
     tables["dim_account"] = accounts
@@ -199,32 +201,69 @@ def reduce_union(parts: list[DataFrame]) -> DataFrame:
     return out
 
 
-def month_key() -> Column:
-    """The fact month of a row as text, also for rows without time."""
-    return F.coalesce(txn_month(F.col("timestamp")).cast("string"), F.lit(NULL_MONTH))
-
-
 def replaced_rows(fact: DataFrame, winners: DataFrame) -> DataFrame:
     """``txn_id`` and ``month`` of the stored rows that a winner replaces."""
-    return fact.join(winners.select("txn_id"), "txn_id", "left_semi").select("txn_id", month_key().alias("month"))
+    month = part_name(part_value("fact_txn")).alias("month")
+    return fact.join(winners.select("txn_id"), "txn_id", "left_semi").select("txn_id", month)
+
+
+def write_dim_upsert(store: WarehouseStore, table: str, winners: DataFrame, version: int) -> list[tuple]:
+    """Rewrite only the buckets of a dimension that hold a winner's key."""
+    buckets = winners.select(part_name(part_value(table)).alias("part")).distinct()
+    parts = sorted(r["part"] for r in buckets.collect())  # at most one row for each bucket
+    if not parts:
+        return []
+    key = winners.columns[0]
+    return store.write_parts(table, merge_by_key(store.table(table, parts=parts), winners, key), parts, version)
 
 
 def write_fact_upsert(store: WarehouseStore, fact: DataFrame, winners: DataFrame, version: int,
                       replaced: DataFrame | None = None, extra: list[str] | None = None) -> list[tuple]:
     """Rewrite only the fact months an upsert touches: the old and the new month of each winner.
 
-    The set of touched months is bounded by the calendar (one per month), so it is collected; the
-    rows of those months are rebuilt as stored rows without a winner plus the winners. ``replaced`` saves
+    The set of touched months is bounded by the calendar (one per month), so it is collected; only these months
+    are read, and their rows are rebuilt as stored rows without a winner plus the winners. ``replaced`` saves
     a join with the fact where the caller has looked up the replaced rows already.
     """
     replaced = replaced_rows(fact, winners) if replaced is None else replaced
-    new_months = winners.select(month_key().alias("month"))
+    new_months = winners.select(part_name(part_value("fact_txn")).alias("month"))
     months = sorted(r[0] for r in replaced.select("month").unionByName(new_months).distinct().collect())
     if not months:
         return []
-    rows = merge_by_key(fact.where(month_key().isin(months)), winners, "txn_id")
-    rows = rows.withColumn("txn_month", txn_month(F.col("timestamp")))
-    return store.write_months(rows.select(*FACT_COLS, *(extra or []), "txn_month"), months, version)
+    stored = store.table("fact_txn", extra=extra, parts=months)
+    return store.write_parts("fact_txn", merge_by_key(stored, winners, "txn_id"), months, version)
+
+
+def merge_changes(spark: SparkSession, store: WarehouseStore, with_summary: bool = True) -> None:
+    """Fold the appended changes of the fact into the months they touch, each month once, as one new version.
+
+    Per transaction the row latest in feed order wins, also against the stored row where that carries its
+    position; so neither the order nor the number of the appended batches matters. With ``with_summary``
+    the daily summary follows with the signed changes, or is built if the store has none yet.
+    """
+    version, manifest = store.version() + 1, []
+    fact, changes = store.table("fact_txn", extra=POSITION), store.changes("fact_txn")
+    summary = store.table("daily_summary") if store.table_version("daily_summary") >= 0 else None
+    if changes is not None:
+        last = last_per_key(changes.withColumnsRenamed(dict(zip(POSITION, SOURCE, strict=True))), "txn_id", [*FACT_COLS, *SOURCE])
+        last = last.withColumnsRenamed(dict(zip(SOURCE, POSITION, strict=True)))
+        # Only keys, positions and months of the fact are read to find the replaced rows.
+        stored = fact.select("txn_id", F.struct(*POSITION).alias("_at"), part_name(part_value("fact_txn")).alias("_old_month"))
+        later = (last.join(stored, "txn_id", "left")
+                 .where(F.col("_at").isNull() | F.col("_at._src_file").isNull() | (F.struct(*POSITION) > F.col("_at"))).drop("_at"))
+        later = materialize(spark, later, f"{store.root}/staging/v={version}/winners")
+        replaced = later.where("_old_month is not null").select("txn_id", F.col("_old_month").alias("month"))
+        winners = later.drop("_old_month")
+        manifest += [*write_fact_upsert(store, fact, winners, version, replaced, extra=POSITION), (version, "fact_txn", MERGED, None)]
+        if with_summary and summary is not None:
+            touched = store.table("fact_txn", parts=sorted({e[2] for e in manifest} - {MERGED}))
+            summary = refresh_summary(summary, change_rows(touched, winners.select(*FACT_COLS)))
+    if with_summary and (changes is not None or summary is None):
+        if summary is None:
+            summary = build_summary(store.table("fact_txn", written=manifest))
+        manifest.append(store.write_whole("daily_summary", summary, version))
+    if manifest:
+        store.commit(version, manifest)
 
 
 def fact_changes(stored_fact: DataFrame, feeds: Feeds, target: str = "warehouse") -> DataFrame:

@@ -39,11 +39,11 @@ DAILY_SUMMARY = _schema(
 TABLE_SCHEMAS = {"dim_customer": DIM_CUSTOMER, "dim_account": DIM_ACCOUNT, "fact_txn": FACT_TXN,
                  "daily_summary": DAILY_SUMMARY}
 
-# One row per table part a committed version wrote. ``month`` is null for a whole table, the
-# ``yyyy-MM-dd`` of a fact month, or 'null' for fact rows without a timestamp; a null
-# ``location`` marks a month that became empty.
+# One row per table part a committed version wrote. ``part`` is null for a whole table, the
+# ``yyyy-MM-dd`` of a fact month, 'null' for fact rows without a timestamp, or the number of a
+# dimension's bucket; a null ``location`` marks a part that became empty.
 MANIFEST = _schema(
-    ("version", IntegerType()), ("table_name", StringType()), ("month", StringType()),
+    ("version", IntegerType()), ("table_name", StringType()), ("part", StringType()),
     ("location", StringType()),
 )
 APPLIED_FILES = _schema(("file_name", StringType()), ("target", StringType()), ("version", IntegerType()))

@@ -32,9 +32,8 @@ def write_dated_batches(spark: SparkSession, rows: DataFrame, path: str) -> Data
     Dynamic partition overwrite leaves every other batch date in place, so writing the same input
     twice leaves the same rows. Returns the table as read back.
     """
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     (rows.hint("rebalance", "batch_date")
-     .write.mode("overwrite").partitionBy("batch_date").parquet(path))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_date").parquet(path))
     back = spark.read.parquet(path)
     return back.select(*rows.columns)
 

@@ -17,15 +17,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerline.operators import clean, quality
-from ledgerline.operators.summary import build_summary, refresh_summary
-from ledgerline.operators.upsert import change_rows, last_per_key
-from ledgerline.plans.warehouse import FACT_COLS, month_key, write_fact_upsert
+from ledgerline.operators.upsert import last_per_key
+from ledgerline.plans.warehouse import POSITION, merge_changes
+from ledgerline.sources.sinks import materialize
 from ledgerline.sources.store import WarehouseStore
 from ledgerline.sources.tables import FEED_FIELDS, feed_rows, file_batches
 from ledgerline.session import subfolders
 
 TXN_FEED_SCHEMA = "file_name string, line_no long, " + ", ".join(f"{c} string" for c in FEED_FIELDS["txn"])
-POSITION = ["_src_file", "_src_line"]
 
 
 def txn_file_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None,
@@ -94,61 +93,51 @@ def ingested(spark: SparkSession, out_dir: str) -> DataFrame:
     return back.select("file_name", "line_no", "batch_date", *clean.TXN_COLS)
 
 
-# ----- streaming upsert with summary maintenance ------------------------------------------------
+# ----- streaming upsert ---------------------------------------------------------------------------
 def upsert_batch(spark: SparkSession, rows: DataFrame, batch_id: int, store: WarehouseStore,
-                 target: str = "warehouse", with_summary: bool = True) -> None:
-    """Apply one micro-batch of transaction files to the fact (and the daily summary).
+                 target: str = "warehouse") -> None:
+    """Append one micro-batch of transaction files to the changes of the fact.
 
-    The batch's last row per id (feed order) replaces the stored row only if it comes later in
-    feed order than the version stored, so the result does not depend on how files were grouped
-    into batches. Rejected rows are quarantined; the applied files and the new version are
-    committed together, and a batch whose files are all applied already changes nothing.
+    Only the batch is read and written, however late its rows are: each id's last row in feed order is kept with
+    its position, by which ``merge_changes`` decides between batches. Rejected rows are quarantined; the applied files
+    and the new version are committed together, and a batch whose files are all applied already changes nothing.
     """
     fresh = new_files_only(rows, store.applied_files(target))
     if fresh.limit(1).count() == 0:
         return
     version = store.version() + 1
-    cleaned = clean_per_file(fresh)
-    rejects = quality.violations(cleaned, "txn")
-    accepted = quality.accepted(cleaned, "txn").withColumn("_src_file", F.col("file_name")).withColumn(
-        "_src_line", F.col("line_no"))
+    ruled = materialize(spark, quality.with_rules(clean_per_file(fresh), "txn"), f"{store.root}/staging/v={version}/txn")
+    rejects, accepted = quality.split_ruled(ruled, "txn")
+    accepted = accepted.withColumn("_src_file", F.col("file_name")).withColumn("_src_line", F.col("line_no"))
     last = last_per_key(accepted, "txn_id", [*clean.TXN_COLS, *POSITION])
-    winners = last.select("txn_id", "src_account_id", F.col("dst_account_id").alias("dest_account_id"), "amount",
-                          "currency", "channel", F.col("ts").alias("timestamp"), "status", *POSITION)
-    fact = store.table("fact_txn", extra=POSITION)
-    stored_pos = fact.select("txn_id", F.struct(*POSITION).alias("_stored_pos"), month_key().alias("_old_month"))
-    later = (winners.join(stored_pos, "txn_id", "left")
-             .where(F.col("_stored_pos").isNull() | F.col("_stored_pos._src_file").isNull()
-                    | (F.struct(*POSITION) > F.col("_stored_pos")))
-             .drop("_stored_pos"))
-    later = _materialized(spark, later, store, version)
-    replaced = later.where(F.col("_old_month").isNotNull()).select("txn_id", F.col("_old_month").alias("month"))
-    manifest = write_fact_upsert(store, fact, later, version, replaced, extra=POSITION)
-    if with_summary:
-        summary = store.table("daily_summary")
-        if not any(e.table_name == "daily_summary" for e in store.entries()):
-            summary = build_summary(fact)
-        refreshed = refresh_summary(summary, change_rows(fact, later.select(*FACT_COLS)))
-        manifest.append(store.write_whole("daily_summary", refreshed, version))
+    change = store.write_changes("fact_txn", last.select(
+        "txn_id", "src_account_id", F.col("dst_account_id").alias("dest_account_id"), "amount", "currency", "channel",
+        F.col("ts").alias("timestamp"), "status", *POSITION), version)
     store.write_quarantine(quality.flag_first(rejects), version)
     store.record_applied(fresh.select("file_name").distinct(), target, version)
-    store.commit(version, manifest)
-
-
-def _materialized(spark: SparkSession, df: DataFrame, store: WarehouseStore, version: int) -> DataFrame:
-    """Write the effective winners once; the month rewrite and the summary both read them."""
-    path = f"{store.root}/staging/v={version}/winners"
-    df.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    store.commit(version, [change])
 
 
 def start_upsert(spark: SparkSession, landing_dir: str, store: WarehouseStore, checkpoint_dir: str,
-                 max_files_per_trigger: int | None = None, with_summary: bool = True,
-                 available_now: bool = True) -> StreamingQuery:
-    """Start the streaming upsert of landed transaction files into the store."""
+                 max_files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
+    """Start appending landed transaction files to the changes of the store's fact.
+
+    ``merge_changes`` brings them into the fact: once at the end of a run, or now and then beside a stream
+    that goes on.
+    """
     stream = txn_file_stream(spark, landing_dir, max_files_per_trigger)
     writer = (stream.writeStream.option("checkpointLocation", f"{checkpoint_dir}/stream")
-              .foreachBatch(lambda df, bid: upsert_batch(spark, df, bid, store, with_summary=with_summary)))
+              .foreachBatch(lambda df, bid: upsert_batch(spark, df, bid, store)))
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
+
+
+def upsert_landed(spark: SparkSession, landing_dir: str, store: WarehouseStore, checkpoint_dir: str,
+                  max_files_per_trigger: int | None = None, with_summary: bool = True) -> None:
+    """Apply every file landed so far to the fact, and keep the daily summary current.
+
+    Changes that an interrupted run appended but did not merge are merged by the next one.
+    """
+    start_upsert(spark, landing_dir, store, checkpoint_dir, max_files_per_trigger).awaitTermination()
+    merge_changes(spark, store, with_summary)

@@ -83,8 +83,7 @@ def test_streaming_upsert_restart_equals_one_run(spark, tmp_path):
         for names in steps:
             for name in names:
                 land(spark, root / "landing", name, FILES[name])
-            ingest.start_upsert(spark, str(root / "landing"), store, str(root / "ck"),
-                                max_files_per_trigger=1).awaitTermination()
+            ingest.upsert_landed(spark, str(root / "landing"), store, str(root / "ck"), max_files_per_trigger=1)
         return store
 
     stepped = run(tmp_path / "a", [["f1"], ["f3", "f2"]])
