@@ -24,13 +24,34 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.operators.upsert import last_per_key, merge_by_key
+from ledgerline.operators.upsert import last_per_key
 
 NODE_KEYS = {
     "Customer": "customer_id", "Account": "account_id", "Transaction": "txn_id", "Branch": "branch_id",
     "Country": "country", "Channel": "channel", "Currency": "currency",
 }
 
+# Edge type -> label and column of its source, label and column of its destination.
+EDGE_SHAPE = {
+    "OWNS": ("Customer", "customer_id", "Account", "account_id"),
+    "SENT": ("Account", "src_account_id", "Transaction", "txn_id"),
+    "TO": ("Transaction", "txn_id", "Account", "dst_account_id"),
+    "TRANSFERS_TO": ("Account", "src_account_id", "Account", "dst_account_id"),
+    "OPENED_AT": ("Account", "account_id", "Branch", "branch_id"),
+    "IN_COUNTRY": ("Customer", "customer_id", "Country", "country"),
+    "VIA_CHANNEL": ("Transaction", "txn_id", "Channel", "channel"),
+    "USES_CURRENCY": ("Account", "account_id", "Currency", "currency"),
+    "DENOMINATED_IN": ("Transaction", "txn_id", "Currency", "currency"),
+}
+
+
+def identity(name: str) -> list[str]:
+    """The columns that tell apart the nodes of a label or the edges of a type; the others are properties."""
+    if name in NODE_KEYS:
+        return [NODE_KEYS[name]]
+    _, src, _, dst = EDGE_SHAPE[name]
+    return [src, dst, *({"OWNS": ["opened_at"], "TRANSFERS_TO": ["txn_id"]}.get(name, []))]
+
 
 @dataclass
 class PropertyGraph:
@@ -151,21 +172,6 @@ def build_graph(customers: DataFrame, accounts: DataFrame, txns: DataFrame,
                          transfers_to, opened_at, in_country, via_channel, uses_currency, denominated_in)
 
 
-def merge_graphs(stored: PropertyGraph, batch: PropertyGraph) -> PropertyGraph:
-    """The stored graph with a batch applied: nodes that arrive again take the batch's properties, and
-    edges accumulate. An edge that arrives again is one edge."""
-    nodes = {label: merge_by_key(old, batch.nodes()[label], NODE_KEYS[label]) for label, old in stored.nodes().items()}
-    edges_ = {}
-    for etype, old in stored.edges().items():
-        new = batch.edges()[etype]
-        identity = ["src_account_id", "dst_account_id", "txn_id"] if etype == "TRANSFERS_TO" else old.columns
-        if len(identity) < len(old.columns):
-            edges_[etype] = old.join(new.select(*identity), identity, "left_anti").select(*old.columns).unionByName(new)
-        else:
-            edges_[etype] = old.unionByName(new).distinct()
-    return PropertyGraph.of(nodes, edges_)
-
-
 # ----- union views ---------------------------------------------------------------------------
 def vertices(graph: PropertyGraph) -> DataFrame:
     """One row per node: ``label`` and ``id`` (the node's key)."""
@@ -174,24 +180,11 @@ def vertices(graph: PropertyGraph) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-_EDGE_SHAPE = {
-    "OWNS": ("Customer", "customer_id", "Account", "account_id"),
-    "SENT": ("Account", "src_account_id", "Transaction", "txn_id"),
-    "TO": ("Transaction", "txn_id", "Account", "dst_account_id"),
-    "TRANSFERS_TO": ("Account", "src_account_id", "Account", "dst_account_id"),
-    "OPENED_AT": ("Account", "account_id", "Branch", "branch_id"),
-    "IN_COUNTRY": ("Customer", "customer_id", "Country", "country"),
-    "VIA_CHANNEL": ("Transaction", "txn_id", "Channel", "channel"),
-    "USES_CURRENCY": ("Account", "account_id", "Currency", "currency"),
-    "DENOMINATED_IN": ("Transaction", "txn_id", "Currency", "currency"),
-}
-
-
 def edges(graph: PropertyGraph) -> DataFrame:
     """One row per edge: type, typed endpoints, ``txn_id`` (TRANSFERS_TO) and ``created_at`` (OWNS)."""
     parts = []
     for etype, df in graph.edges().items():
-        src_label, src_col, dst_label, dst_col = _EDGE_SHAPE[etype]
+        src_label, src_col, dst_label, dst_col = EDGE_SHAPE[etype]
         parts.append(df.select(
             F.lit(etype).alias("type"), F.lit(src_label).alias("src_label"), F.col(src_col).alias("src_id"),
             F.lit(dst_label).alias("dst_label"), F.col(dst_col).alias("dst_id"),

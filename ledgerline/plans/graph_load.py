@@ -1,19 +1,21 @@
-"""Applying new files to a graph that exists already."""
+"""Adding new files to a graph that is kept between loads."""
 
 from __future__ import annotations
 
+from dataclasses import replace
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline import session
 from ledgerline.operators import clean
 from ledgerline.operators import graph as g
-from ledgerline.plans.graph_jobs import write_graph
-from ledgerline.plans.warehouse import pending_files
+from ledgerline.plans.warehouse import Feeds, pending_files, pending_rows
+from ledgerline.plans.warehouse_jobs import feeds_of
+from ledgerline.sources.graph_store import GraphStore
 from ledgerline.sources.sinks import materialize
-from ledgerline.sources.tables import feed_rows, read_table
-
-EDGE_KEY = ["kind", "name", "src_id", "dst_id", "txn_id", "created_at"]
+from ledgerline.sources.tables import read_table
 
 
 def graph_of_warehouse(customers: DataFrame, accounts: DataFrame, txns: DataFrame) -> g.PropertyGraph:
@@ -35,35 +37,60 @@ def rows_of(graph: g.PropertyGraph) -> DataFrame:
                                                    "txn_id", "created_at"))
 
 
-def apply_batch(spark: SparkSession, stored: g.PropertyGraph, customers: DataFrame, accounts: DataFrame, txns: DataFrame,
-                base: str) -> DataFrame:
-    """Write the graph with a clean batch applied below ``base``; its rows, with ``is_new`` where not stored before."""
-    batch = g.build_graph(customers, accounts, txns, stored=stored,
-                          stage=lambda rows: materialize(spark, rows, f"{base}/between_accounts"))
-    merged = write_graph(spark, g.merge_graphs(stored, batch), base)
-    both = rows_of(merged).withColumn("is_new", F.lit(True)).unionByName(rows_of(stored).withColumn("is_new", F.lit(False)))
-    return both.groupBy(*EDGE_KEY).agg(F.bool_and("is_new").alias("is_new"))
+def mentioned(stored: g.PropertyGraph, customers: DataFrame, accounts: DataFrame, txns: DataFrame) -> g.PropertyGraph:
+    """The stored graph with only those customers, accounts and transactions that a batch names.
 
+    Whether a node exists can then be answered without a shuffle of all stored ids.
+    """
+    ids = lambda *named: reduce(DataFrame.unionByName, [rows.select(F.col(c).alias("id")) for rows, c in named])
+    only = lambda nodes, key, named: nodes.join(named, nodes[key] == named["id"], "left_semi")
+    return replace(
+        stored,
+        customer=only(stored.customer, "customer_id", ids((customers, "customer_id"), (accounts, "customer_id"))),
+        account=only(stored.account, "account_id", ids((accounts, "account_id"), (txns, "src_account_id"), (txns, "dst_account_id"))),
+        transaction=only(stored.transaction, "txn_id", ids((txns, "txn_id"))))
 
-def run_graph_incremental_load(spark, tables_dir):
-    """Apply the files pending for the graph to the graph of the stored warehouse.
 
-    The files are recorded as applied to the graph last, so a failed run leaves them pending.
-    """
+def open_graph(spark: SparkSession, root: str, customers: DataFrame, accounts: DataFrame, txns: DataFrame) -> GraphStore:
+    """The graph stored below ``root``; one that does not exist yet starts from the warehouse tables."""
+    store = GraphStore(spark, root)
+    if store.version() < 0:
+        store.add(graph_of_warehouse(customers, accounts, txns))
+    return store
+
+
+def clean_pending(spark: SparkSession, store: GraphStore, feeds: Feeds, work_dir: str, target: str = "graph") -> dict[str, DataFrame] | None:
+    """The files not yet applied to the graph (``pending``) and their clean rows; None if there are none."""
+    applied = store.applied_files(target).withColumn("target", F.lit(target))
+    loaded = feeds.loaded_files.select("file_name", "target").unionByName(applied)
+    pending = materialize(spark, pending_files(feeds.landing_files, loaded, target), f"{work_dir}/pending")
+    if pending.isEmpty():
+        return None
+    cleaners = {"customer": clean.clean_customers, "account": clean.clean_accounts_lenient, "txn": clean.clean_transactions_lenient}
+    return {"pending": pending} | {
+        entity: materialize(spark, cleaner(pending_rows(getattr(feeds, entity), pending, entity)), f"{work_dir}/{entity}")
+        for entity, cleaner in cleaners.items()}
+
+
+def add_batch(spark: SparkSession, store: GraphStore, batch: dict[str, DataFrame], work_dir: str) -> int:
+    """Add clean rows to the stored graph, where they meet stored nodes as well as new ones; returns its new version."""
+    rows = batch["customer"], batch["account"], batch["txn"]
+    new = g.build_graph(*rows, stored=mentioned(store.added(), *rows),
+                        stage=lambda between: materialize(spark, between, f"{work_dir}/between_accounts"))
+    return store.add(new, batch["pending"])
+
+
+def load_graph(spark: SparkSession, store: GraphStore, feeds: Feeds, work_dir: str) -> int | None:
+    """Apply the pending files to the stored graph; returns the version they became, None if nothing was pending."""
+    batch = clean_pending(spark, store, feeds, work_dir)
+    return None if batch is None else add_batch(spark, store, batch, work_dir)
+
+
+def run_graph_incremental_load(spark, tables_dir):
+    """Apply the files pending for the graph to the graph of the stored warehouse; ``is_new`` marks what they added."""
     session.configure(spark)
     base = session.run_dir(spark, "graph-load")
-    table = lambda name: read_table(spark, tables_dir, name)
-    stored = write_graph(spark, graph_of_warehouse(table("wh_customer"), table("wh_account"), table("wh_txn")), f"{base}/stored")
-    pending = materialize(spark, pending_files(table("landing_files"), table("loaded_files"), "graph").select("entity", "file_name"),
-                          f"{base}/pending")
-
-    def batch(entity, cleaner):
-        names = pending.where(F.col("entity") == entity).select("file_name")
-        rows = feed_rows(table(f"{entity}_feed"), entity).join(names, "file_name", "left_semi")
-        return materialize(spark, cleaner(rows), f"{base}/clean/{entity}")
-
-    out = apply_batch(spark, stored, batch("customer", clean.clean_customers), batch("account", clean.clean_accounts_lenient),
-                      batch("txn", clean.clean_transactions_lenient), f"{base}/graph")
-    out = materialize(spark, out, f"{base}/rows")
-    pending.select("file_name", F.lit("graph").alias("target")).write.parquet(f"{base}/applied")
-    return out
+    store = open_graph(spark, f"{base}/graph", *[read_table(spark, tables_dir, t) for t in ("wh_customer", "wh_account", "wh_txn")])
+    version = load_graph(spark, store, feeds_of(spark, tables_dir), f"{base}/work")
+    old = rows_of(store.added(last=version and version - 1)).withColumn("is_new", F.lit(False))
+    return old if version is None else old.unionByName(rows_of(store.added(first=version)).withColumn("is_new", F.lit(True)))

@@ -1,9 +1,8 @@
 """The whole batch in one Spark application: clean, load the graph, load the warehouse, retire.
 
 Each step runs only if the previous one succeeded; the first failure stops the run and is
-reported, and because every step commits last (the warehouse manifest, the graph's applied-file
-list) a failed run leaves the stored state as it was. New rows are matched against the graph of the
-stored warehouse as well as against each other.
+reported. Graph and warehouse each commit last, so a failed step leaves its target as it was, and the
+next run applies just the files that are still missing there.
 """
 
 from __future__ import annotations
@@ -15,9 +14,11 @@ from pyspark.sql import functions as F
 
 from ledgerline import session
 from ledgerline.operators import clean
+from ledgerline.operators.graph import edges, vertices
 from ledgerline.plans import warehouse
-from ledgerline.plans.graph_load import apply_batch, graph_of_warehouse
+from ledgerline.plans.graph_load import add_batch, clean_pending, open_graph
 from ledgerline.plans.warehouse_jobs import feeds_of, stored_store
+from ledgerline.sources.graph_store import GraphStore
 from ledgerline.sources.sinks import export_iso_csv, materialize, read_csv_text
 from ledgerline.sources.store import WarehouseStore
 from ledgerline.sources.tables import read_feed
@@ -26,44 +27,40 @@ STEPS = ["clean", "graph", "warehouse", "retire"]
 STEP_REPORT = "step string, status string, seconds double, detail string"
 
 
-def run_batch(spark: SparkSession, feeds: warehouse.Feeds, store: WarehouseStore, work_dir: str,
+def run_batch(spark: SparkSession, feeds: warehouse.Feeds, store: WarehouseStore, graph: GraphStore, work_dir: str,
               quarantine: bool = True) -> DataFrame:
-    """Run every step in order and return one report row per step (failed or skipped ones too)."""
+    """Run every step in order and return one report row per step (failed or skipped ones too).
+
+    Graph and warehouse each take the files that they lack, also where a file waits for one of them only.
+    """
     report = []
     state: dict = {}
 
     def clean_step():
-        base = f"{work_dir}/clean"
-        pending = materialize(spark, warehouse.pending_files(feeds.landing_files, feeds.loaded_files, "warehouse"),
-                              f"{base}/pending")
-        state["customers"] = materialize(
-            spark, clean.clean_customers(warehouse.pending_rows(feeds.customer, pending, "customer")),
-            f"{base}/customer")
-        state["accounts"] = materialize(
-            spark, clean.clean_accounts_lenient(warehouse.pending_rows(feeds.account, pending, "account")),
-            f"{base}/account")
-        state["txns"] = materialize(
-            spark, clean.clean_transactions_lenient(warehouse.pending_rows(feeds.txn, pending, "txn")),
-            f"{base}/txn")
-        state["pending"] = pending
-        return ", ".join(f"{k}={state[k].count()}" for k in ("customers", "accounts", "txns"))
+        state["batch"] = clean_pending(spark, graph, feeds, f"{work_dir}/clean")
+        return ", ".join(f"{k}={state['batch'][k].count()}" for k in warehouse.ENTITIES) if state["batch"] else "nothing pending"
 
     def graph_step():
-        stored = graph_of_warehouse(store.table("dim_customer"), store.table("dim_account"), store.table("fact_txn"))
-        rows = apply_batch(spark, stored, state["customers"], state["accounts"], state["txns"], f"{work_dir}/graph")
-        counts = rows.groupBy("name").agg(F.count("*").alias("n"), F.count_if("is_new").alias("new")).orderBy("name")
-        return ", ".join(f"{r['name']}={r['n']} (+{r['new']})" for r in counts.collect())
+        if state["batch"] is None:
+            return "nothing pending"
+        version = add_batch(spark, graph, state["batch"], f"{work_dir}/graph")
+        new = vertices(graph.added(version)).select(F.col("label").alias("name")).unionByName(edges(graph.added(version)).select(F.col("type").alias("name")))
+        counts = new.groupBy("name").agg(F.count("*").alias("n")).orderBy("name")
+        return ", ".join(f"{r['name']} +{r['n']}" for r in counts.collect())
 
     def warehouse_step():
         res = warehouse.load_pending(spark, store, feeds, quarantine=quarantine)
-        state["load"] = res
         return ", ".join(f"{r.entity}: +{r.n_inserted} ~{r.n_updated} !{r.n_rejected}"
                          for r in res.report.collect())
 
     def retire_step():
-        (state["pending"].select("file_name", F.lit("graph").alias("target"))
-         .write.mode("overwrite").parquet(f"{work_dir}/graph/applied"))
-        return f"files={state['pending'].count()}"
+        """Both stores recorded their files as applied; every delivered file must be among them now."""
+        left = []
+        for target, applied in (("graph", graph), ("warehouse", store)):
+            loaded = feeds.loaded_files.select("file_name", "target").unionByName(
+                applied.applied_files(target).withColumn("target", F.lit(target)))
+            left.append(f"{target}={warehouse.pending_files(feeds.landing_files, loaded, target).count()}")
+        return "still pending: " + ", ".join(left)
 
     failed = False
     for name, step in zip(STEPS, (clean_step, graph_step, warehouse_step, retire_step)):
@@ -95,8 +92,9 @@ def export_strict_csv(spark: SparkSession, customer_feed: DataFrame, account_fee
 def run_end_to_end_load(spark, tables_dir):
     """The whole batch over the pending files, reported step by step."""
     session.configure(spark)
-    return run_batch(spark, feeds_of(spark, tables_dir), stored_store(spark, tables_dir),
-                     session.run_dir(spark, "batch"))
+    base, store = session.run_dir(spark, "batch"), stored_store(spark, tables_dir)
+    graph = open_graph(spark, f"{base}/stored-graph", *[store.table(t) for t in ("dim_customer", "dim_account", "fact_txn")])
+    return run_batch(spark, feeds_of(spark, tables_dir), store, graph, base)
 
 
 def run_iso_csv_export(spark, tables_dir):

@@ -47,3 +47,23 @@ MANIFEST = _schema(
     ("location", StringType()),
 )
 APPLIED_FILES = _schema(("file_name", StringType()), ("target", StringType()), ("version", IntegerType()))
+
+# Node tables by label and edge tables by type, as a stored graph keeps them.
+GRAPH_TABLES = {
+    "Customer": "customer_id string, name string, dob date, kyc string, email string, phone string, address string",
+    "Account": "account_id string, type string, currency string, status string",
+    "Transaction": "txn_id string, amount decimal(18,2), currency string, ts timestamp_ntz, channel string, status string",
+    "Branch": "branch_id string",
+    "Country": "country string",
+    "Channel": "channel string",
+    "Currency": "currency string",
+    "OWNS": "customer_id string, account_id string, opened_at timestamp_ntz",
+    "SENT": "src_account_id string, txn_id string",
+    "TO": "txn_id string, dst_account_id string",
+    "TRANSFERS_TO": "src_account_id string, dst_account_id string, txn_id string, amount decimal(18,2), currency string, status string",
+    "OPENED_AT": "account_id string, branch_id string",
+    "IN_COUNTRY": "customer_id string, country string",
+    "VIA_CHANNEL": "txn_id string, channel string",
+    "USES_CURRENCY": "account_id string, currency string",
+    "DENOMINATED_IN": "txn_id string, currency string",
+}
