@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.operators import clean, quality
-from ledgerline.operators.summary import build_summary, refresh_summary
+from ledgerline.operators.partitions import txn_month
+from ledgerline.operators.summary import build_summary, refresh_summary, summary_report
 from ledgerline.operators.upsert import change_rows, last_per_key, merge_by_key
 from ledgerline.sources.schemas import DIM_ACCOUNT, FACT_TXN
 from ledgerline.sources.sinks import materialize
@@ -117,9 +118,12 @@ def _winner_counts(stored: DataFrame, winners: DataFrame, key: str) -> tuple[int
 
 def load_pending(spark: SparkSession, store: WarehouseStore, feeds: Feeds,
                  entities: tuple[str, ...] = ENTITIES, quarantine: bool = True,
-                 target: str = "warehouse") -> LoadResult:
+                 target: str = "warehouse", with_summary: bool = False) -> LoadResult:
     """Apply every pending file of ``entities`` to the store as one new version.
 
+    ``with_summary`` refreshes the stored daily summary with the same version; without it the summary
+    stays behind the fact, and ``daily_report`` takes the months that changed from the fact.
+
     Returns the resulting tables, a per-entity report (n_before, n_inserted, n_updated,
     n_rejected, n_after) and the quarantined rows with ``is_first`` flags.
     """
@@ -172,6 +176,8 @@ def load_pending(spark: SparkSession, store: WarehouseStore, feeds: Feeds,
         n_ins = winners.count() - replaced.select("txn_id").distinct().count()
         n_before = fact.count()
         manifest += write_fact_upsert(store, fact, winners, version, replaced)
+        if with_summary:
+            manifest += follow_summary(store, winners, manifest, version)
         rejects.append(rej)
         report.append(("txn", n_before, n_ins, n_upd, rej))
 
@@ -243,7 +249,6 @@ def merge_changes(spark: SparkSession, store: WarehouseStore, with_summary: bool
     """
     version, manifest = store.version() + 1, []
     fact, changes = store.table("fact_txn", extra=POSITION), store.changes("fact_txn")
-    summary = store.table("daily_summary") if store.table_version("daily_summary") >= 0 else None
     if changes is not None:
         last = last_per_key(changes.withColumnsRenamed(dict(zip(POSITION, SOURCE, strict=True))), "txn_id", [*FACT_COLS, *SOURCE])
         last = last.withColumnsRenamed(dict(zip(SOURCE, POSITION, strict=True)))
@@ -255,17 +260,56 @@ def merge_changes(spark: SparkSession, store: WarehouseStore, with_summary: bool
         replaced = later.where("_old_month is not null").select("txn_id", F.col("_old_month").alias("month"))
         winners = later.drop("_old_month")
         manifest += [*write_fact_upsert(store, fact, winners, version, replaced, extra=POSITION), (version, "fact_txn", MERGED, None)]
-        if with_summary and summary is not None:
-            touched = store.table("fact_txn", parts=sorted({e[2] for e in manifest} - {MERGED}))
-            summary = refresh_summary(summary, change_rows(touched, winners.select(*FACT_COLS)))
-    if with_summary and (changes is not None or summary is None):
-        if summary is None:
-            summary = build_summary(store.table("fact_txn", written=manifest))
-        manifest.append(store.write_whole("daily_summary", summary, version))
+        if with_summary:
+            manifest += follow_summary(store, winners, manifest, version)
+    elif with_summary and store.table_version("daily_summary") < 0:
+        manifest.append(write_summary(store, build_summary(fact), version))
     if manifest:
         store.commit(version, manifest)
 
 
+# ----- the stored daily summary --------------------------------------------------------------
+def write_summary(store: WarehouseStore, summary: DataFrame, version: int) -> tuple:
+    """Write the daily summary sorted by day and currency; returns its manifest row.
+
+    It reflects every fact version up to its own.
+    """
+    return store.write_whole("daily_summary", summary.orderBy("txn_day", F.col("currency").asc_nulls_last()), version)
+
+
+def store_summary(store: WarehouseStore) -> DataFrame:
+    """Build the daily summary of the stored fact anew, as a version of its own."""
+    version = store.version() + 1
+    store.commit(version, [write_summary(store, build_summary(store.table("fact_txn")), version)])
+    return store.table("daily_summary")
+
+
+def follow_summary(store: WarehouseStore, winners: DataFrame, written: list[tuple], version: int) -> list[tuple]:
+    """The summary for a fact upsert in progress: refreshed from the rows it replaces, or built if there is none, or
+    one that lags the fact already."""
+    at = store.table_version("daily_summary")
+    if at < store.table_version("fact_txn"):
+        return [write_summary(store, build_summary(store.table("fact_txn", written=written)), version)]
+    months = sorted({part for _, table, part, _ in written if table == "fact_txn"} - {MERGED})
+    if not months:
+        return []
+    changes = change_rows(store.table("fact_txn", parts=months), winners.select(*FACT_COLS))
+    return [write_summary(store, refresh_summary(store.table("daily_summary"), changes), version)]
+
+
+def daily_report(store: WarehouseStore) -> DataFrame:
+    """Daily totals of the stored fact, from the summary for all months that no load has changed since."""
+    at = store.table_version("daily_summary")
+    changed = store.changed_parts("fact_txn", at) if at >= 0 else None
+    if changed is None:
+        return summary_report(build_summary(store.table("fact_txn")))
+    summary, months = store.table("daily_summary"), sorted(changed)
+    if months:
+        month = part_name(txn_month(F.col("txn_day").cast("timestamp_ntz")))
+        summary = summary.where(~month.isin(months)).unionByName(build_summary(store.table("fact_txn", parts=months)))
+    return summary_report(summary)
+
+
 def fact_changes(stored_fact: DataFrame, feeds: Feeds, target: str = "warehouse") -> DataFrame:
     """Signed change rows the pending transaction files would make to the stored fact."""
     pending = pending_files(feeds.landing_files, feeds.loaded_files, target)

@@ -13,10 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline import session
-from ledgerline.operators import clean, partitions, quality, summary, trails
+from ledgerline.operators import clean, partitions, quality, trails
 from ledgerline.plans import reports, warehouse
 from ledgerline.sources import deliveries
-from ledgerline.sources.sinks import materialize
 from ledgerline.sources.store import WarehouseStore
 from ledgerline.sources.tables import FEED_TABLE, read_feed, read_table
 
@@ -200,16 +199,9 @@ def run_star_schema_build(spark, tables_dir):
 
 
 # ----- daily summary -------------------------------------------------------------------------
-def _fact_path(tables_dir: str) -> str:
-    return f"{tables_dir.rstrip('/')}/wh_txn.parquet"
-
-
 def run_summary_build(spark, tables_dir):
-    """Build and store the daily summary of the stored fact, with the fact version it reflects."""
-    path = f"{session.run_dir(spark, 'summary')}/summary"
-    version = summary.fact_version(spark, _fact_path(tables_dir))
-    summary.store_summary(spark, _t(spark, tables_dir, "wh_txn"), path, version)
-    return spark.read.parquet(f"{path}/data").select(*summary.SUMMARY_COLS)
+    """Build and store the daily summary of the stored fact."""
+    return warehouse.store_summary(stored_store(spark, tables_dir))
 
 
 def run_change_capture(spark, tables_dir):
@@ -218,34 +210,26 @@ def run_change_capture(spark, tables_dir):
 
 
 def run_summary_refresh(spark, tables_dir):
-    """The stored summary refreshed once with the pending upsert's signed changes."""
-    fact = _t(spark, tables_dir, "wh_txn")
-    path = f"{session.run_dir(spark, 'summary-refresh')}/summary"
-    summary.store_summary(spark, fact, path, summary.fact_version(spark, _fact_path(tables_dir)))
-    feeds = feeds_of(spark, tables_dir)
-    pending = warehouse.pending_files(feeds.landing_files, feeds.loaded_files, WAREHOUSE).where(
-        F.col("entity") == "txn")
-    batch = summary.batch_id(pending)
-    changes = materialize(spark, warehouse.fact_changes(fact, feeds), f"{path}/changes/{batch[:16]}")
-    return summary.refresh_stored(spark, path, changes, batch, fact_version="after:" + batch)
+    """The stored summary, refreshed by the load of the pending transaction files with its signed changes."""
+    store = stored_store(spark, tables_dir)
+    warehouse.store_summary(store)
+    warehouse.load_pending(spark, store, feeds_of(spark, tables_dir), entities=("txn",), with_summary=True)
+    return store.table("daily_summary")
 
 
 def run_summary_read(spark, tables_dir):
     """The daily report answered from a current summary of the stored fact."""
-    fact = _t(spark, tables_dir, "wh_txn")
-    path = f"{session.run_dir(spark, 'summary-read')}/summary"
-    version = summary.fact_version(spark, _fact_path(tables_dir))
-    summary.store_summary(spark, fact, path, version)
-    return summary.read_report(spark, fact, path, version)
+    store = stored_store(spark, tables_dir)
+    warehouse.store_summary(store)
+    return warehouse.daily_report(store)
 
 
 def run_summary_read_stale(spark, tables_dir):
-    """The daily report after a load that the stored summary does not reflect: answered from the fact."""
+    """The daily report after a load that the stored summary does not reflect: months it touched come from the fact."""
     store = stored_store(spark, tables_dir)
-    path = f"{session.run_dir(spark, 'summary-stale')}/summary"
-    summary.store_summary(spark, store.table("fact_txn"), path, str(store.version()))
-    load = warehouse.load_pending(spark, store, feeds_of(spark, tables_dir), entities=("txn",))
-    return summary.read_report(spark, load.tables["fact_txn"], path, str(load.version))
+    warehouse.store_summary(store)
+    warehouse.load_pending(spark, store, feeds_of(spark, tables_dir), entities=("txn",))
+    return warehouse.daily_report(store)
 
 
 # ----- delivered files and money flows ----------------------------------------------------------

@@ -8,7 +8,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerline.operators import partitions, summary
+from ledgerline.operators import partitions
 from ledgerline.plans.graph_load import load_graph, open_graph, rows_of
 from ledgerline.plans.pipeline import run_batch
 from ledgerline.plans.warehouse import Feeds
@@ -92,17 +92,12 @@ def test_batch_gives_each_target_the_files_it_lacks(spark, tmp_path, bank, feeds
     assert {r.txn_id for r in store.table("fact_txn").collect()} == {"T-1", "T-2", "T-3", "T-4"}
 
 
-def test_unreadable_summary_state_is_an_error(spark, tmp_path):
-    path = str(tmp_path / "summary")
-    fact = spark.createDataFrame([(dt.datetime(2021, 1, 1), None, "USD")], "timestamp timestamp_ntz, amount decimal(18,2), currency string")
-    assert summary.stored_meta(spark, path) == {}
-    summary.store_summary(spark, fact, path, "v1")
-    for file in Path(path, "meta").rglob("part-*"):
-        file.write_bytes(b"damaged for the test")
-    for file in Path(path, "meta").rglob(".part-*"):
-        file.unlink()
+def test_unreadable_state_is_an_error(spark, tmp_path, bank):
+    store = open_graph(spark, str(tmp_path / "graph"), *bank)
+    for file in Path(store.root, "manifest").rglob("*part-*"):
+        file.unlink() if file.name.startswith(".") else file.write_bytes(b"damaged for the test")
     with pytest.raises(Exception, match="(?i)parquet|footer"):
-        summary.stored_meta(spark, path)
+        GraphStore(spark, store.root).version()
 
 
 def test_rows_without_time_are_counted(spark):

@@ -1,10 +1,7 @@
-"""Sinks and streams: idempotent writes, at-most-once refresh, and restarts that neither lose nor
+"""Sinks and streams: idempotent writes, and restarts that neither lose nor
 repeat a file."""
 import datetime as dt
 
-from pyspark.sql import functions as F
-
-from ledgerline.operators import summary
 from ledgerline.sources.sinks import write_dated_batches
 from ledgerline.sources.store import WarehouseStore
 from ledgerline.streaming import ingest
@@ -29,19 +26,6 @@ def test_dated_batches_replace_only_written_dates(spark, tmp_path):
     assert rows_of(write_dated_batches(spark, again, str(tmp_path / "out"))) == back
 
 
-def test_summary_refresh_applies_a_batch_once(spark, tmp_path):
-    ts = dt.datetime(2021, 3, 1, 10)
-    fact = spark.createDataFrame([("1", "a", "b", 5, "USD", None, ts, None)],
-                                 FACT.replace("decimal(18,2)", "int")).withColumn("amount", F.col("amount").cast("decimal(18,2)"))
-    changes = spark.createDataFrame([("2", 1, ts, "USD", 7)], "txn_id string, sign int, timestamp timestamp_ntz, "
-                                    "currency string, amount int").withColumn("amount", F.col("amount").cast("decimal(18,2)"))
-    path = str(tmp_path / "summary")
-    summary.store_summary(spark, fact, path, "v0")
-    once = rows_of(summary.refresh_stored(spark, path, changes, "batch-1", "v1"))
-    twice = rows_of(summary.refresh_stored(spark, path, changes, "batch-1", "v1"))
-    assert once == twice == [(dt.date(2021, 3, 1), "USD", 12, 2, 2)]
-
-
 def land(spark, landing, delivery, rows):
     spark.createDataFrame(rows, FEED).coalesce(1).write.parquet(f"{landing}/delivery={delivery}")
 

@@ -1,11 +1,14 @@
 """Warehouse loads, the daily summary and the reports: laws and brute-force checks."""
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from ledgerline.operators import partitions, summary
 from ledgerline.plans import reports, warehouse
 from ledgerline.plans.warehouse_jobs import feeds_of, stored_store
+from ledgerline.sources.schemas import DIM_CUSTOMER
+from ledgerline.sources.store import BUCKETS, WarehouseStore
 from ledgerline.sources.tables import read_table
 
 FACT = ("txn_id string, src_account_id string, dest_account_id string, amount decimal(18,2), currency string, "
@@ -115,7 +118,6 @@ def test_versions_a_b_a_leave_b(spark, tmp_path):
 
 
 def test_moved_row_empties_its_old_month(spark, tmp_path):
-    from ledgerline.sources.store import WarehouseStore
     store = WarehouseStore(spark, str(tmp_path / "wh"))
     v0 = spark.createDataFrame([("1", "a", "b", None, "USD", None, dt.datetime(2021, 1, 5), None),
                                 ("2", "a", "b", None, "USD", None, dt.datetime(2021, 2, 5), None)], FACT)
@@ -140,3 +142,65 @@ def test_daily_rollup_matches_brute_force(spark, small_dir):
         totals[key] = (s, n + 1)
     got = {(r.txn_day, r.currency): (r.total_amt, r.txn_cnt) for r in reports.daily_rollup(fact).collect()}
     assert got == totals
+
+
+# ----- loads that fail, and reports after loads ------------------------------------------------
+@pytest.fixture
+def store(spark, tmp_path):
+    """Made-up fact of two months."""
+    rows = [("1", "a", "b", None, "USD", None, dt.datetime(2021, 1, 5), None), ("2", "a", "b", None, "USD", None, dt.datetime(2021, 2, 5), None)]
+    spark.createDataFrame(rows, FACT).write.parquet(str(tmp_path / "v0"))
+    store = WarehouseStore(spark, str(tmp_path / "wh"))
+    store.bootstrap({"fact_txn": str(tmp_path / "v0")})
+    return store
+
+
+def txn_files(spark, files):
+    """Feeds with one made-up transaction a file: name -> (txn_id, time)."""
+    rows = [(name, 2, i, "A-1", "A-2", "1.00", "USD", "ATM", ts, "OK") for name, (i, ts) in files.items()]
+    feed = spark.createDataFrame(rows, "file_name string, line_no long, txn_id string, src_account_id string, dst_account_id string, "
+                                       "amount string, currency string, channel string, ts string, status string")
+    landing = spark.createDataFrame([(name, "txn", dt.date(2021, 5, 2)) for name in files], "file_name string, entity string, batch_date date")
+    none = spark.createDataFrame([], "file_name string, line_no long")
+    return warehouse.Feeds(none, none, feed, landing, spark.createDataFrame([], "file_name string, target string"))
+
+
+def test_load_after_a_failed_one_repeats_no_row(spark, store, monkeypatch):
+    first = {"f1": ("3", "2021-03-05T00:00:00"), "f2": ("4", "2021-04-05T00:00:00")}
+    with monkeypatch.context() as broken:
+        broken.setattr(WarehouseStore, "commit", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            warehouse.load_pending(spark, store, txn_files(spark, first), entities=("txn",))
+    # A later file moves transaction 3 to another month before the load is tried again.
+    again = WarehouseStore(spark, store.root)
+    warehouse.load_pending(spark, again, txn_files(spark, first | {"f3": ("3", "2021-05-05T00:00:00")}), entities=("txn",))
+    assert sorted((r.txn_id, r.timestamp.month) for r in again.table("fact_txn").collect()) == [("1", 1), ("2", 2), ("3", 5), ("4", 4)]
+
+
+def test_report_reads_only_changed_months_from_the_fact(spark, store):
+    warehouse.store_summary(store)
+    load = lambda files, **how: warehouse.load_pending(spark, store, txn_files(spark, files), entities=("txn",), **how)
+    load({"f1": ("1", "2021-03-05T00:00:00")})
+    report = warehouse.daily_report(store)
+    assert rows_of(report) == rows_of(reports.daily_rollup(store.table("fact_txn")))
+    assert {r.txn_day.month for r in report.collect()} == {2, 3}
+    read = [f for f in report.inputFiles() if "daily_summary" not in f]
+    assert read and all("txn_month=2021-03-01" in f or "v=2" in f for f in read)
+    # A load that refreshes a summary which lags builds it anew; the next one applies its changes only.
+    for name, ts in (("f2", "2021-04-05T00:00:00"), ("f3", "2021-02-07T00:00:00")):
+        load({name: ("5", ts)}, with_summary=True)
+        report = warehouse.daily_report(store)
+        assert rows_of(report) == rows_of(reports.daily_rollup(store.table("fact_txn")))
+        assert all("daily_summary" in f for f in report.inputFiles())
+
+
+def test_a_small_load_rewrites_few_buckets(spark, tmp_path):
+    ids = spark.range(2000).select(F.concat(F.lit("C-"), "id").alias("customer_id"))
+    full = lambda rows: rows.select("customer_id", *[F.lit(None).cast(f.dataType).alias(f.name) for f in DIM_CUSTOMER.fields[1:]])
+    store = WarehouseStore(spark, str(tmp_path / "wh"))
+    store.commit(0, warehouse.write_dim_upsert(store, "dim_customer", full(ids), 0))
+    ten = full(ids.limit(9).union(spark.createDataFrame([("C-new",)], ids.schema)))
+    written = warehouse.write_dim_upsert(store, "dim_customer", ten.withColumn("name", F.lit("Ann")), 1)
+    store.commit(1, written)
+    assert len(written) <= 10 < BUCKETS
+    assert store.table("dim_customer").count() == 2001 and store.table("dim_customer").where("name = 'Ann'").count() == 10
