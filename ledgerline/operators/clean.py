@@ -68,16 +68,17 @@ def clean_customers(feed: DataFrame, keep_first_row: bool = False) -> DataFrame:
     With ``keep_first_row`` the file name and line number of the id's earliest row are kept as
     ``file_name`` and ``line_no``.
     """
-    rows = standardize_customers(feed).where(F.col("customer_id").isNotNull())
+    out = first_values(standardize_customers(feed))
+    return out if keep_first_row else out.select(*CUSTOMER_COLS)
+
+
+def first_values(rows: DataFrame, *within: str) -> DataFrame:
+    """One row per customer id (``within`` each value of further columns): each column's first non-null value in feed
+    order, and the file name and line number of the earliest row."""
     order = source_order()
     aggs = [F.min_by(c, F.when(F.col(c).isNotNull(), order)).alias(c) for c in CUSTOMER_COLS[1:]]
-    if keep_first_row:
-        aggs.append(F.min(order).alias("_first"))
-    out = rows.groupBy("customer_id").agg(*aggs)
-    if keep_first_row:
-        return out.select(F.col("_first.file_name").alias("file_name"),
-                          F.col("_first.line_no").alias("line_no"), *CUSTOMER_COLS)
-    return out.select(*CUSTOMER_COLS)
+    out = rows.where(F.col("customer_id").isNotNull()).groupBy(*within, "customer_id").agg(*aggs, F.min(order).alias("_first"))
+    return out.select(*within, F.col("_first.file_name").alias("file_name"), F.col("_first.line_no").alias("line_no"), *CUSTOMER_COLS)
 
 
 def standardize_accounts(feed: DataFrame, strict: bool = False) -> DataFrame:

@@ -180,18 +180,19 @@ def vertices(graph: PropertyGraph) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+def typed_edges(etype: str, rows: DataFrame) -> DataFrame:
+    """Edges of one type with typed endpoints, ``txn_id`` (TRANSFERS_TO) and ``created_at`` (OWNS)."""
+    src_label, src_col, dst_label, dst_col = EDGE_SHAPE[etype]
+    return rows.select(
+        F.lit(etype).alias("type"), F.lit(src_label).alias("src_label"), F.col(src_col).alias("src_id"),
+        F.lit(dst_label).alias("dst_label"), F.col(dst_col).alias("dst_id"),
+        (F.col("txn_id") if etype == "TRANSFERS_TO" else F.lit(None).cast("string")).alias("txn_id"),
+        (F.col("opened_at") if etype == "OWNS" else F.lit(None).cast("timestamp_ntz")).alias("created_at"))
+
+
 def edges(graph: PropertyGraph) -> DataFrame:
-    """One row per edge: type, typed endpoints, ``txn_id`` (TRANSFERS_TO) and ``created_at`` (OWNS)."""
-    parts = []
-    for etype, df in graph.edges().items():
-        src_label, src_col, dst_label, dst_col = EDGE_SHAPE[etype]
-        parts.append(df.select(
-            F.lit(etype).alias("type"), F.lit(src_label).alias("src_label"), F.col(src_col).alias("src_id"),
-            F.lit(dst_label).alias("dst_label"), F.col(dst_col).alias("dst_id"),
-            (F.col("txn_id") if etype == "TRANSFERS_TO" else F.lit(None).cast("string")).alias("txn_id"),
-            (F.col("opened_at") if etype == "OWNS" else F.lit(None).cast("timestamp_ntz")).alias("created_at"),
-        ))
-    return reduce(DataFrame.unionByName, parts)
+    """One row per edge of any type."""
+    return reduce(DataFrame.unionByName, [typed_edges(etype, rows) for etype, rows in graph.edges().items()])
 
 
 def duplicate_keys(nodes: dict[str, DataFrame]) -> DataFrame:

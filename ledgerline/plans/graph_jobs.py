@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 from ledgerline import session
 from ledgerline.operators import clean
 from ledgerline.operators import graph as g
+from ledgerline.operators import paths, reconcile
+from ledgerline.operators.quality import KEY
+from ledgerline.operators.upsert import last_per_key
 from ledgerline.plans import warehouse
 from ledgerline.plans.warehouse_jobs import feeds_of
 from ledgerline.sources.sinks import materialize
@@ -183,32 +186,46 @@ def run_multi_country_accounts(spark, tables_dir):
     return g.multi_country_accounts(graph_of(spark, tables_dir))
 
 
-def run_load_validation(spark, tables_dir):
-    """Reconcile clean ids with a full warehouse build and the graph, per entity."""
+def full_load(spark, tables_dir):
+    """The clean inputs, the warehouse built from the whole feeds, and the graph, by entity: clean rows, table, nodes."""
     base = session.run_dir(spark, "validation")
-    customers, accounts, txns = clean_inputs(spark, tables_dir, f"{base}/clean")
-    store = WarehouseStore(spark, f"{base}/warehouse")
-    load = warehouse.load_pending(spark, store, feeds_of(spark, tables_dir, with_loaded=False))
+    clean_rows = clean_inputs(spark, tables_dir, f"{base}/clean")
+    load = warehouse.load_pending(spark, WarehouseStore(spark, f"{base}/warehouse"), feeds_of(spark, tables_dir, with_loaded=False))
     graph = write_graph(spark, g.build_graph(
-        customers, accounts, txns, stage=lambda rows: materialize(spark, rows, f"{base}/between_accounts")), f"{base}/graph")
+        *clean_rows, stage=lambda rows: materialize(spark, rows, f"{base}/between_accounts")), f"{base}/graph")
+    tables = [load.tables[t] for t in ("dim_customer", "dim_account", "fact_txn")]
+    return dict(zip(warehouse.ENTITIES, zip(clean_rows, tables, (graph.customer, graph.account, graph.transaction)), strict=True))
+
+
+def run_load_validation(spark, tables_dir):
+    """Reconcile clean ids with a full warehouse build and the graph, per entity."""
     rows = []
-    for entity, clean_df, key, table, nodes in (
-        ("customer", customers, "customer_id", "dim_customer", graph.customer),
-        ("account", accounts, "account_id", "dim_account", graph.account),
-        ("txn", txns, "txn_id", "fact_txn", graph.transaction),
-    ):
+    for entity, (clean_df, wh, nodes) in full_load(spark, tables_dir).items():
+        key = KEY[entity]
         ids = clean_df.select(key).where(F.col(key).isNotNull()).distinct()
-        wh = load.tables[table]
         wh_ids = wh.select(key, F.lit(1).alias("_wh")).distinct()
         node_ids = nodes.select(key, F.lit(1).alias("_graph"))
         marked = ids.join(wh_ids, key, "left").join(node_ids, key, "left")
-        stats = marked.agg(F.count(F.lit(1)).alias("n_clean"),
-                           F.count(F.when(F.col("_wh").isNull(), 1)).alias("missing_warehouse"),
-                           F.count(F.when(F.col("_graph").isNull(), 1)).alias("missing_graph"))
-        n_wh = wh.agg(F.count(F.lit(1)).alias("n_warehouse"))
-        n_graph = nodes.agg(F.count(F.lit(1)).alias("n_graph"))
-        row = (entity, stats.first(), n_wh.first()[0], n_graph.first()[0])
-        rows.append((row[0], row[1]["n_clean"], row[2], row[3], row[1]["missing_warehouse"],
-                     row[1]["missing_graph"]))
+        stats = marked.agg(F.count(F.lit(1)), F.count(F.when(F.col("_wh").isNull(), 1)), F.count(F.when(F.col("_graph").isNull(), 1))).first()
+        rows.append((entity, stats[0], wh.count(), nodes.count(), stats[1], stats[2]))
     return spark.createDataFrame(rows, "entity string, n_clean long, n_warehouse long, n_graph long, "
                                        "missing_warehouse long, missing_graph long")
+
+
+def run_reconcile_values(spark, tables_dir):
+    """Clean customers, accounts and transactions that warehouse or graph lack after a full load, or hold otherwise."""
+    found = []
+    for entity, (clean_df, wh, nodes) in full_load(spark, tables_dir).items():
+        key = KEY[entity]
+        rows = clean_df if entity == "customer" else last_per_key(clean_df, key, [c for c in clean_df.columns if c not in ("file_name", "line_no")])
+        found.append(reconcile.compare_copies(spark, reconcile.plain(rows), key, {
+            "warehouse": reconcile.plain(wh), "graph": reconcile.plain(nodes)}).select(F.lit(entity).alias("entity"), "*"))
+    return reduce(DataFrame.unionByName, found)
+
+
+def run_path_match(spark, tables_dir):
+    """Customers linked by transfers between their accounts, with the number of ways from one to the other."""
+    base = session.run_dir(spark, "paths")
+    found = paths.match_paths(spark, graph_of(spark, tables_dir, f"{base}/clean"),
+                              [paths.Hop("OWNS"), paths.Hop("TRANSFERS_TO"), paths.Hop("OWNS", "in")], f"{base}/edges")
+    return found.select(F.col("from_id").alias("from_customer_id"), F.col("to_id").alias("to_customer_id"), "n_paths")

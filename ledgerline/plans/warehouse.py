@@ -27,7 +27,7 @@ from ledgerline.sources.tables import feed_rows, file_batches, spread
 ENTITIES = ("customer", "account", "txn")
 ACCOUNT_DIM_COLS = [f.name for f in DIM_ACCOUNT.fields]
 FACT_COLS = [f.name for f in FACT_TXN.fields]
-# Feed position of a fact row that came from a stream, and the names that feed order goes by.
+# Feed position as stored with accounts and streamed transactions, and the names that feed order goes by.
 POSITION, SOURCE = ["_src_file", "_src_line"], ["file_name", "line_no"]
 
 
@@ -64,10 +64,10 @@ def customer_dim_rows(accepted: DataFrame) -> DataFrame:
 
 
 def account_winners(accepted: DataFrame) -> DataFrame:
-    """The last accepted account row per id, typed for the dimension."""
-    last = last_per_key(accepted, "account_id", clean.ACCOUNT_COLS)
+    """The last accepted account row per id, typed for the dimension, with its feed position."""
+    last = last_per_key(accepted, "account_id", [*clean.ACCOUNT_COLS, *SOURCE]).withColumnsRenamed(dict(zip(SOURCE, POSITION, strict=True)))
     return last.select(*[F.col(c).cast("decimal(10,2)").alias(c) if c == "balance" else F.col(c)
-                         for c in ACCOUNT_DIM_COLS])
+                         for c in ACCOUNT_DIM_COLS], *POSITION)
 
 
 def txn_winners(accepted: DataFrame) -> DataFrame:
@@ -160,7 +160,7 @@ def load_pending(spark: SparkSession, store: WarehouseStore, feeds: Feeds,
         winners = account_winners(ok)
         n_ins, n_upd = _winner_counts(accounts, winners, "account_id")
         n_before = accounts.count()
-        manifest += write_dim_upsert(store, "dim_account", winners, version)
+        manifest += write_dim_upsert(store, "dim_account", winners, version, extra=POSITION)
         accounts = store.table("dim_account", written=manifest)
         rejects.append(rej)
         report.append(("account", n_before, n_ins, n_upd, rej))
@@ -213,14 +213,15 @@ def replaced_rows(fact: DataFrame, winners: DataFrame) -> DataFrame:
     return fact.join(winners.select("txn_id"), "txn_id", "left_semi").select("txn_id", month)
 
 
-def write_dim_upsert(store: WarehouseStore, table: str, winners: DataFrame, version: int) -> list[tuple]:
+def write_dim_upsert(store: WarehouseStore, table: str, winners: DataFrame, version: int,
+                     extra: list[str] | None = None) -> list[tuple]:
     """Rewrite only the buckets of a dimension that hold a winner's key."""
     buckets = winners.select(part_name(part_value(table)).alias("part")).distinct()
     parts = sorted(r["part"] for r in buckets.collect())  # at most one row for each bucket
     if not parts:
         return []
     key = winners.columns[0]
-    return store.write_parts(table, merge_by_key(store.table(table, parts=parts), winners, key), parts, version)
+    return store.write_parts(table, merge_by_key(store.table(table, extra=extra, parts=parts), winners, key), parts, version)
 
 
 def write_fact_upsert(store: WarehouseStore, fact: DataFrame, winners: DataFrame, version: int,

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline import session
-from ledgerline.operators import clean, partitions, quality, trails
+from ledgerline.operators import clean, components, partitions, quality, trails
 from ledgerline.plans import reports, warehouse
 from ledgerline.sources import deliveries
 from ledgerline.sources.store import WarehouseStore
@@ -251,3 +251,8 @@ def run_blocked_funds_trace(spark, tables_dir):
 def run_circular_transfers(spark, tables_dir):
     """Round trips of money over two or three accounts."""
     return trails.round_trips(spark, _t(spark, tables_dir, "wh_txn"), session.run_dir(spark, "round-trips"))
+
+
+def run_shared_contact_rings(spark, tables_dir):
+    """Rings of stored customers tied together by shared phones or e-mail addresses."""
+    return components.shared_contacts(spark, _t(spark, tables_dir, "wh_customer"))

@@ -36,7 +36,10 @@ DAILY_SUMMARY = _schema(
     ("txn_day", DateType()), ("currency", StringType()), ("total_amt", DecimalType(28, 2)),
     ("txn_cnt", LongType()), ("amt_cnt", LongType()),
 )
-TABLE_SCHEMAS = {"dim_customer": DIM_CUSTOMER, "dim_account": DIM_ACCOUNT, "fact_txn": FACT_TXN,
+# Account rows whose owner has not arrived yet, and the day they came.
+HELD_ACCOUNTS = _schema(("file_name", StringType()), ("line_no", LongType()), *[(f.name, f.dataType) for f in DIM_ACCOUNT.fields],
+                        ("held_on", DateType()))
+TABLE_SCHEMAS = {"held_accounts": HELD_ACCOUNTS, "dim_customer": DIM_CUSTOMER, "dim_account": DIM_ACCOUNT, "fact_txn": FACT_TXN,
                  "daily_summary": DAILY_SUMMARY}
 
 # One row per table part a committed version wrote. ``part`` is null for a whole table, the

@@ -4,7 +4,7 @@ import datetime as dt
 
 from ledgerline.sources.sinks import write_dated_batches
 from ledgerline.sources.store import WarehouseStore
-from ledgerline.streaming import ingest
+from ledgerline.streaming import alerts, ingest
 
 FACT = ("txn_id string, src_account_id string, dest_account_id string, amount decimal(18,2), currency string, "
         "channel string, timestamp timestamp_ntz, status string")
@@ -76,3 +76,31 @@ def test_streaming_upsert_restart_equals_one_run(spark, tmp_path):
     assert rows_of(stepped.table("daily_summary")) == rows_of(at_once.table("daily_summary"))
     amounts = {r.txn_id: str(r.amount) for r in stepped.table("fact_txn").collect()}
     assert amounts == {"T-1": "3.00", "T-2": "4.00", "T-3": "None", "T-4": "5.00", "T-9": "None"}
+
+
+def test_alerts_do_not_depend_on_batches_or_restarts(spark, tmp_path):
+    blocked = spark.createDataFrame([("A-2",)], "account_id string")
+    # Made-up files; T-1 reaches the blocked account in the second one, and again later.
+    rows = lambda name, *found: [(name, line, i, a, b, "1.00", "usd", None, None, None) for line, (i, a, b) in enumerate(found, 2)]
+    files = {"f1": rows("f1", ("T-1", "A-1", "A-3"), ("T-2", "A-2", "A-2"), (None, "A-2", "A-1"), ("T-4", None, "A-1")),
+             "f2": rows("f2", ("T-1", "A-2", "A-9"), ("T-3", None, "A-2")), "f3": rows("f3", ("T-1", "A-1", "A-2"), ("T-2", "A-1", "A-2"))}
+    want = [("T-1", "f2", 2, True, False), ("T-2", "f1", 3, True, True), ("T-3", "f2", 3, False, True)]
+    for steps in (["f1", "f2", "f3"],), (["f1"], ["f2"], ["f3"]), (["f3"], ["f1", "f2"]):
+        base = tmp_path / str(len(steps)) / steps[0][0]
+        for names in steps:
+            for name in names:
+                land(spark, base / "landing", name, files[name])
+                land(spark, base / "landing", f"{name}-again", files[name])
+            alerts.start_alerts(spark, str(base / "landing"), blocked, str(base / "out"), str(base / "state"), 3).awaitTermination()
+        assert rows_of(alerts.alerts(spark, str(base / "out")).select("txn_id", "file_name", "line_no", "src_blocked", "dst_blocked")) == want
+
+
+def test_ingested_files_are_archived(spark, tmp_path):
+    landing, archive = tmp_path / "landing", tmp_path / "archive"
+    files = spark.createDataFrame([(f, "txn", dt.date(2021, 5, 2)) for f in FILES], "file_name string, entity string, batch_date date")
+    for names in (["f1"], ["f2"], ["f3"]):  # a batch archives the files of the batch before
+        land(spark, landing, names[0], FILES[names[0]])
+        ingest.start_ingest(spark, str(landing), files, str(tmp_path / "clean"), str(tmp_path / "state"), archive_dir=str(archive)).awaitTermination()
+    assert {"delivery=f1"} <= {f.parent.name for f in archive.rglob("*.parquet")}
+    assert not list((landing / "delivery=f1").glob("*.parquet"))
+    assert ingest.ingested(spark, str(tmp_path / "clean")).count() == 6
