@@ -12,9 +12,9 @@ Layout, little-endian: ids (2 or 4 bytes each), both sequences, then a footer of
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
 from itertools import chain, pairwise
-from string import ascii_letters
 from typing import NamedTuple
 
 import numpy as np
@@ -33,7 +33,10 @@ END_ID = 1
 FOOTER = ("documents", "without_id", "tokens", "id_bytes", "first_id", "ends_bytes", "ids_bytes", "magic")
 MAGIC = 0x31464554
 _CACHED_WORDS = 500_000
-_MARKS = ".,;:!?"
+MARKS = ".,;:!?)]}*#$%&"
+LETTERS = "".join(c for c in map(chr, range(256)) if c.isalpha() and c not in "ªµº")
+# A word of Latin letters and the punctuation behind it.
+PLAIN = re.compile(f"([{LETTERS}]+)([{re.escape(MARKS)}]*)").fullmatch
 
 
 class EliasFano(NamedTuple):
@@ -86,13 +89,15 @@ class EliasFano(NamedTuple):
         return cls.of(size, low, body[:a], body[a:a + b])
 
 
-def parts_letters(tokenizer: Tokenizer) -> bool:
-    """Whether the tokenizer only lower-cases ASCII letters and parts them from punctuation behind them."""
+def letter_forms(tokenizer: Tokenizer) -> dict[int, str] | None:
+    """What each Latin letter is to the tokenizer's model, if it stays one word with the letters beside it and apart from
+    the punctuation behind it; else None."""
     own = any(t.content.isalpha() for t in tokenizer.get_added_tokens_decoder().values())
     if own or tokenizer.normalizer is None or tokenizer.pre_tokenizer is None:
-        return False
-    text = tokenizer.normalizer.normalize_str(ascii_letters + _MARKS)
-    return [part for part, _ in tokenizer.pre_tokenizer.pre_tokenize_str(text)] == [ascii_letters.lower(), _MARKS]
+        return None
+    split = lambda text: [part for part, _ in tokenizer.pre_tokenizer.pre_tokenize_str(tokenizer.normalizer.normalize_str(text))]
+    forms = {ord(c): "".join(split(c)) for c in LETTERS}
+    return forms if split(LETTERS + MARKS) == [LETTERS.translate(forms), MARKS] else None
 
 
 class WordCache:
@@ -105,7 +110,7 @@ class WordCache:
 
     def __init__(self, tokenizer: Tokenizer, width: int):
         self.tokenizer, self.width, self.known = tokenizer, width, {"": b""}
-        self.plain = parts_letters(tokenizer)
+        self.forms = letter_forms(tokenizer)
 
     def _learn(self, words: list[str], ids: list[list[int]]) -> None:
         ends = np.cumsum([0, *map(len, ids)]) * self.width
@@ -116,16 +121,14 @@ class WordCache:
         lines = [t.replace("\n", " ").split(" ") if t else [] for t in texts]
         if len(self.known) > _CACHED_WORDS:
             self.known = {"": b""}
-        new = set().union(*lines).difference(self.known)
-        stems = {}
-        if self.plain:
-            stems = {w: s.lower() for w in new if (s := w.rstrip(_MARKS)).isascii() and s.isalpha()}
-            fresh = list(set(stems.values()).difference(self.known))
-            self._learn(fresh, [[t.id for t in self.tokenizer.model.tokenize(s)] for s in fresh])
-        rest = list((new - stems.keys()) | {w[len(s):] for w, s in stems.items()}.difference(self.known))
-        self._learn(rest, [x.ids for x in self.tokenizer.encode_batch_fast(rest, add_special_tokens=False)])
         known = self.known
-        known.update({w: known[s] + known[w[len(s):]] for w, s in stems.items()})
+        new = set().union(*lines).difference(known)
+        plain = {w: m.groups() for w in new if (m := PLAIN(w))} if self.forms else {}
+        stems = list({stem for stem, _ in plain.values()}.difference(known))
+        self._learn(stems, [[t.id for t in self.tokenizer.model.tokenize(s.translate(self.forms))] for s in stems])
+        rest = list(new.difference(plain) | {tail for _, tail in plain.values()}.difference(known))
+        self._learn(rest, [x.ids for x in self.tokenizer.encode_batch_fast(rest, add_special_tokens=False)])
+        known.update({w: known[stem] + known[tail] for w, (stem, tail) in plain.items() if tail})
         return [b"".join(map(known.__getitem__, line)) for line in lines]
 
 
