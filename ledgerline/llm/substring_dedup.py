@@ -9,22 +9,26 @@ several documents are then grouped themselves. The earliest document keeps its t
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerline.llm.staging import staged
 from ledgerline.llm.textkernel import TOKENS, Words, mix, pieces, span_hashes, split_words, windows
 
 # Passages are removed from this many words on.
 MIN_WORDS = 20
 # Words in a group that can be an anchor.
 GROUP_WORDS = 8
-# Size of the table of repeated anchors, as a power of two in bits (8 MB). A full table lets more runs through to
-# the exact comparison; it never loses one.
-FILTER_BITS = 26
+# Size of the table of repeated anchors, as powers of two in bits: it grows with their number, up to 128 MB. A full
+# table lets more runs through to the exact comparison; it never loses one.
+TABLE_BITS = 20, 30
+# An anchor in more documents than this is common; the rows of its runs are split over so many groups.
+COMMON, GROUPS = 10_000, 64
 
 REMOVED = T.ArrayType(T.StructType([T.StructField("start", T.LongType()), T.StructField("end", T.LongType())]))
 
@@ -49,8 +53,23 @@ def _key(row: np.ndarray, digest: np.ndarray) -> np.ndarray:
     return mix(digest ^ mix(row.astype(np.uint64) + np.uint64(1)))
 
 
-def run_digests(docs: DataFrame, size: int, repeated: np.ndarray | None = None) -> DataFrame:
-    """Distinct ``(doc_id, digest)`` of each text: anchors, or the runs whose anchor is in the table ``repeated``."""
+class Table(NamedTuple):
+    """Bits of 64-bit hashes, looked up by their highest ``size`` bits: ``repeated`` anchors, and the ``common`` ones."""
+
+    size: int
+    repeated: np.ndarray
+    common: np.ndarray
+
+    def find(self, bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+        slot = hashes >> np.uint64(64 - self.size)
+        return (bits[slot >> np.uint64(6)] >> (slot & np.uint64(63))) & np.uint64(1) == 1
+
+
+def run_digests(docs: DataFrame, size: int, table: Table | None = None) -> DataFrame:
+    """Distinct ``(doc_id, digest, part)`` of each text: anchors, or the runs whose anchor ``table`` has as repeated.
+
+    ``part`` is 0, but 1 to ``GROUPS``, by document, for runs with a common anchor.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -58,39 +77,55 @@ def run_digests(docs: DataFrame, size: int, repeated: np.ndarray | None = None)
                 words = _split(part.column("text"))
                 first, digest = windows(words, size)
                 anchor = _anchors(words, first, size)
-                if repeated is None:
+                if table is None:
                     new = np.ones(len(first), bool)
                     new[1:] = (anchor[1:] != anchor[:-1]) | (words.row[first[1:]] != words.row[first[:-1]])
                     first, digest = first[new], anchor[new]
                 else:
-                    slot = anchor >> np.uint64(64 - FILTER_BITS)
-                    hit = (repeated[slot >> np.uint64(6)] >> (slot & np.uint64(63))) & np.uint64(1) == 1
-                    first, digest = first[hit], digest[hit]
+                    hit = table.find(table.repeated, anchor)
+                    first, digest, anchor = first[hit], digest[hit], anchor[hit]
                 row = words.row[first]
                 _, once = np.unique(_key(row, digest), return_index=True)
                 once.sort()
-                yield pa.record_batch([part.column("doc_id").take(pa.array(row[once])),
-                                       pa.array(digest[once].view(np.int64))], ["doc_id", "digest"])
+                ids = part.column("doc_id").take(pa.array(row[once]))
+                group = np.zeros(len(once), np.int8)
+                if table is not None:
+                    common = table.find(table.common, anchor[once])
+                    group[common] = 1 + mix(np.asarray(ids)[common].astype(np.uint64)) % np.uint64(GROUPS)
+                yield pa.record_batch([ids, pa.array(digest[once].view(np.int64)), pa.array(group)], ["doc_id", "digest", "part"])
 
     return (docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text")
-            .mapInArrow(run, "doc_id long, digest long"))
+            .mapInArrow(run, "doc_id long, digest long, part byte"))
 
 
-def _keepers(digests: DataFrame) -> DataFrame:
-    """The first document of each digest that several documents have."""
-    return (digests.groupBy("digest").agg(F.min("doc_id").alias("keeper"), F.max("doc_id").alias("last"))
-            .where("keeper < last").select("digest", "keeper"))
+def repeated_anchors(docs: DataFrame, size: int) -> Table:
+    """A table of the anchors that several documents have."""
+    counted = (run_digests(docs, size).groupBy("digest").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), F.count("*").alias("n"))
+               .where("first < last").select("digest", (F.col("n") > COMMON).alias("common")))
+    anchors = staged(docs.sparkSession, counted, "anchors")
+    bits = min(max(TABLE_BITS[0], (8 * anchors.count()).bit_length()), TABLE_BITS[1])
+    slot = F.shiftrightunsigned("digest", 64 - bits)
+    bit = F.expr(f"shiftleft(1L, cast(shiftrightunsigned(digest, {64 - bits}) & 63 as int))")
+    packed = (anchors.groupBy(F.shiftright(slot, 6).alias("word"))
+              .agg(F.bit_or(bit).alias("repeated"), F.bit_or(F.when(F.col("common"), bit).otherwise(0)).alias("common")).toArrow())
+    tables = np.zeros((2, 1 << (bits - 6)), np.uint64)
+    for table, column in zip(tables, ("repeated", "common"), strict=True):
+        table[np.asarray(packed["word"])] = np.asarray(packed[column]).view(np.uint64)
+    return Table(bits, *tables)
 
 
-def _table(digests: DataFrame) -> np.ndarray:
-    """Bits of all digests in a table of fixed size."""
-    slot = F.shiftrightunsigned("digest", 64 - FILTER_BITS)
-    packed = (digests.select(F.shiftright(slot, 6).alias("word"), F.expr(
-        f"shiftleft(1L, cast(shiftrightunsigned(digest, {64 - FILTER_BITS}) & 63 as int))").alias("bit"))
-        .groupBy("word").agg(F.bit_or("bit").alias("bits")).toArrow())
-    table = np.zeros(1 << (FILTER_BITS - 6), np.uint64)
-    table[np.asarray(packed["word"])] = np.asarray(packed["bits"]).view(np.uint64)
-    return table
+def later_runs(runs: DataFrame) -> DataFrame:
+    """``(doc_id, digest)`` of every run that a document with a smaller id has too.
+
+    The first document of each group of a run keeps it. The groups of a common run then compare these few.
+    """
+    first = F.min("doc_id").over(Window.partitionBy("digest", "part"))
+    found = staged(runs.sparkSession, runs.withColumn("first", first).where("doc_id > first or part > 0")
+                   .select("doc_id", "digest", (F.col("doc_id") > F.col("first")).alias("later")), "runs")
+    heads = found.where("not later")
+    keepers = heads.groupBy("digest").agg(F.min("doc_id").alias("keeper"))
+    return (found.where("later").select("doc_id", "digest")
+            .unionByName(heads.join(keepers, "digest").where("doc_id > keeper").select("doc_id", "digest")))
 
 
 def _cut(part: pa.RecordBatch, size: int) -> tuple[pa.Array, pa.Array]:
@@ -139,8 +174,7 @@ def remove_repeats(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     they do not empty each other; a row without ``doc_id`` loses only what it repeats itself.
     """
     docs = docs.drop("removed", "_later_digests")
-    runs = run_digests(docs, min_words, _table(_keepers(run_digests(docs, min_words))))
-    later = (runs.join(_keepers(runs), "digest").where("doc_id > keeper")
+    later = (later_runs(run_digests(docs, min_words, repeated_anchors(docs, min_words)))
              .groupBy(F.col("doc_id").alias("_later_id")).agg(F.collect_list("digest").alias("_later_digests")))
     joined = docs.join(later, docs["doc_id"] == later["_later_id"], "left").drop("_later_id")
     schema = T.StructType([*docs.schema.fields, T.StructField("removed", REMOVED)])

@@ -109,6 +109,32 @@ def test_passages_inside_lines_go_to_the_word(spark):
     assert got == {i: t if i < 100 else t.replace(passages[i - 100] + " ", "") for i, t in rows}
 
 
+def plain_removal(texts, size):
+    """Each text without the words that lie in a run which an earlier text has, or which stood earlier in the text itself."""
+    seen, out = set(), {}
+    for i, text in sorted(texts.items()):
+        words, first, gone = text.split(), {}, set()
+        for at in range(len(words) - size + 1):
+            run = tuple(words[at:at + size])
+            if run in seen or at - first.setdefault(run, at) >= size:
+                gone.update(range(at, at + size))
+        seen |= first.keys()
+        out[i] = [w for at, w in enumerate(words) if at not in gone]
+    return out
+
+
+@pytest.mark.parametrize("common", [10_000, 3])
+def test_removal_equals_plain_version(spark, monkeypatch, common):
+    monkeypatch.setattr(substring_dedup, "COMMON", common)
+    pick = random.Random(common)
+    word = lambda: pick.choice("abcdefgh") * pick.randint(1, 9)
+    shared = [[word() for _ in range(pick.randint(15, 60))] for _ in range(4)]
+    texts = {i: " ".join(w for _ in range(4) for part in ([word() for _ in range(pick.randint(0, 12))], pick.choice(shared)[pick.randint(0, 9):]) for w in part)
+             for i in range(60)}
+    got = substring_dedup.remove_repeats(frame(spark, list(texts.items())).repartition(7)).collect()
+    assert {r.doc_id: r.text.split() for r in got} == plain_removal(texts, 20)
+
+
 def test_a_text_keeps_the_first_of_its_own_repeats(spark):
     got = substring_dedup.remove_repeats(frame(spark, [(1, "la " * 100)])).collect()
     assert got[0].text == "la " * 20
