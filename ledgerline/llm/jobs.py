@@ -81,9 +81,8 @@ def run_license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_sentence_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Piece ids of every document, and whether they decode to its text again."""
     model = sentencepiece_lattice.load(_tokenizer("piece_bpe_32k.model"))
-    docs = sentencepiece_lattice.encode(spark, _table(spark, tables_dir, "documents").select("doc_id", "text"), model)
-    return docs.select("doc_id", F.size("ids").alias("n_pieces"), "ids",
-                       (sentencepiece_lattice.decode("ids", model) == F.coalesce("text", F.lit(""))).alias("round_trip"))
+    docs = sentencepiece_lattice.encode(spark, _table(spark, tables_dir, "documents").select("doc_id", "text"), model, check=True)
+    return docs.select("doc_id", F.size("ids").alias("n_pieces"), "ids", "round_trip")
 
 
 def run_vector_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
