@@ -13,8 +13,8 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterator
-from itertools import chain, pairwise
+from collections.abc import Iterable, Iterator
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -35,8 +35,8 @@ MAGIC = 0x31464554
 _CACHED_WORDS = 500_000
 MARKS = ".,;:!?)]}*#$%&"
 LETTERS = "".join(c for c in map(chr, range(256)) if c.isalpha() and c not in "ªµº")
-# A word of Latin letters and the punctuation behind it.
-PLAIN = re.compile(f"([{LETTERS}]+)([{re.escape(MARKS)}]*)").fullmatch
+LATIN = re.compile(f"[{LETTERS}]+").fullmatch
+
 
 
 class EliasFano(NamedTuple):
@@ -112,23 +112,28 @@ class WordCache:
         self.tokenizer, self.width, self.known = tokenizer, width, {"": b""}
         self.forms = letter_forms(tokenizer)
 
-    def _learn(self, words: list[str], ids: list[list[int]]) -> None:
-        ends = np.cumsum([0, *map(len, ids)]) * self.width
-        data = np.fromiter(chain.from_iterable(ids), f"<u{self.width}").tobytes()
-        self.known.update(zip(words, [data[a:b] for a, b in pairwise(ends.tolist())], strict=True))
+    def _learn(self, words: list[str], found: Iterable[list[int]]) -> None:
+        ids, ends = [], [0]  # one flat list: many small ones would keep the garbage collector busy
+        for own in found:
+            ids += own
+            ends.append(len(ids) * self.width)
+        data = np.array(ids, f"<u{self.width}").tobytes()
+        self.known.update(zip(words, [data[a:b] for a, b in pairwise(ends)], strict=True))
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         lines = [t.replace("\n", " ").split(" ") if t else [] for t in texts]
         if len(self.known) > _CACHED_WORDS:
             self.known = {"": b""}
-        known = self.known
+        known, tokenize, forms = self.known, self.tokenizer.model.tokenize, self.forms
         new = set().union(*lines).difference(known)
-        plain = {w: m.groups() for w in new if (m := PLAIN(w))} if self.forms else {}
-        stems = list({stem for stem, _ in plain.values()}.difference(known))
-        self._learn(stems, [[t.id for t in self.tokenizer.model.tokenize(s.translate(self.forms))] for s in stems])
-        rest = list(new.difference(plain) | {tail for _, tail in plain.values()}.difference(known))
-        self._learn(rest, [x.ids for x in self.tokenizer.encode_batch_fast(rest, add_special_tokens=False)])
-        known.update({w: known[stem] + known[tail] for w, (stem, tail) in plain.items() if tail})
+        plain = {w: s for w in new if LATIN(s := w.rstrip(MARKS))} if forms else {}
+        stems = list(set(plain.values()).difference(known))
+        self._learn(stems, ([t.id for t in tokenize(s.translate(forms))] for s in stems))
+        new.difference_update(plain)
+        new.update({w[len(s):] for w, s in plain.items()}.difference(known))
+        rest = list(new)
+        self._learn(rest, (x.ids for x in self.tokenizer.encode_batch_fast(rest, add_special_tokens=False)))
+        known.update({w: known[s] + known[w[len(s):]] for w, s in plain.items() if len(w) > len(s)})
         return [b"".join(map(known.__getitem__, line)) for line in lines]
 
 
