@@ -3,7 +3,8 @@
 Every node of a page gets the characters per tag below it, lowered by how much of its text is links.
 The node whose children's densities have the greatest sum holds the article. The lowest density on its
 path up to the body is the threshold that other parts of the page must reach to belong to it. Words such as
-"sidebar" in class, id or role mark furniture, but never what holds the article, and in it only thin parts.
+"sidebar" in class, id or role mark furniture, but never what holds the article, and in it only thin parts; comments,
+adverts and notices go however dense they are.
 """
 
 from __future__ import annotations
@@ -25,11 +26,14 @@ TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^"'>]++|"[^
 LABEL = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 SPACES = re.compile(r"\s+")
 # Parts of a page that are never the article, by element and by words in class, id or role.
-RAW = frozenset("script style noscript template iframe textarea title svg math object select".split())
+RAW = frozenset("script style noscript template iframe textarea title svg object select annotation annotation-xml".split())
 APART = frozenset("nav footer aside form button dialog menu".split())
-NOISE = re.compile(r"""(?:^|[\s_-])(?:ad|ads|advert\w*|sponsor\w*|promo\w*|banner|sidebar|side-bar|nav\w*|menu|breadcrumbs?|footer|
-header|masthead|cookies?|consent|notice|notification|alert|popup|modal|newsletter|subscribe|signup|comments?|replies|disqus|
-share|social|related|recommended|widget|complementary|contentinfo|search)(?:$|[\s_-])""".replace("\n", ""), re.I)
+_WORDS = r"(?:^|[\s_-])(?:%s)(?:$|[\s_-])"
+# These are never text of the article, however dense; headings are often named after their own words.
+FOREIGN = re.compile(_WORDS % r"""ad|ads|advert\w*|sponsor\w*|promo\w*|cookies?|consent|notice|notification|alert|popup|modal|newsletter|
+subscribe|signup|comments?|replies|disqus""".replace("\n", ""), re.I)
+NOISE = re.compile(_WORDS % r"""banner|sidebar|side-bar|nav\w*|menu|breadcrumbs?|footer|header|masthead|share|social|related|recommended|
+widget|complementary|contentinfo|search""".replace("\n", ""), re.I)
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 BLOCKS = frozenset("""address article aside blockquote body caption center dd details div dl dt fieldset figcaption figure footer form h1
 h2 h3 h4 h5 h6 header hr html legend li main nav ol p pre section summary table tbody td tfoot th thead tr ul""".split())
@@ -40,10 +44,10 @@ SCOPES = frozenset("ul ol dl table tbody thead tfoot article section div main bo
 
 
 class Node:
-    __slots__ = ("tag", "parent", "children", "apart", "marked", "chars", "heads", "links", "tags", "link_tags", "density")
+    __slots__ = ("tag", "parent", "children", "apart", "marked", "foreign", "chars", "heads", "links", "tags", "link_tags", "density")
 
-    def __init__(self, tag: str, parent: Node | None, apart: bool, marked: bool = False):
-        self.tag, self.parent, self.apart, self.marked, self.children = tag, parent, apart, marked, []
+    def __init__(self, tag: str, parent: Node | None, apart: bool, marked: bool = False, foreign: bool = False):
+        self.tag, self.parent, self.apart, self.marked, self.foreign, self.children = tag, parent, apart, marked or foreign, foreign, []
         self.chars = self.heads = self.links = self.tags = self.link_tags = 0
         self.density = 0.0
 
@@ -100,7 +104,10 @@ def parse(page: str) -> tuple[Node, list[Node]]:
             inside = inside.parent
         words = " ".join(a or b or c for a, b, c in LABEL.findall(rest))
         apart = at.apart or name in APART or (name == "header" and inside is root)
-        node = Node(name, at, apart, bool(words and name not in ("article", "main") and NOISE.search(words)))
+        if name in ("article", "main"):
+            words = ""
+        foreign = bool(words and FOREIGN.search(words))
+        node = Node(name, at, apart, foreign or bool(words and NOISE.search(words)), foreign and name not in HEADINGS)
         at.children.append(node)
         nodes.append(node)
         at = node
@@ -117,6 +124,8 @@ def measure(root: Node, nodes: list[Node]) -> None:
             node.links, node.link_tags = node.chars, node.tags + 1
         if node.tag in HEADINGS:
             node.heads = node.chars
+        if node.tag == "math":  # a formula is text, whatever it is built from
+            node.tags = 0
         up = node.parent
         if up is not None:
             up.chars += node.chars
@@ -151,10 +160,10 @@ def main_text(page: str | None) -> str:
     core, end = best, nodes[-1]
     if best.tag not in ("article", "main"):
         best, end = _joined(nodes, best)
-    for node in nodes:  # a marked part of the article is furniture only if it is thin and no heading
+    for node in nodes:  # a marked part of the article is furniture only if it is foreign, or thin and no heading
         if node is end:
             break
-        if node.marked and (node.density >= least > 0 or 2 * node.heads >= node.chars) and _holds(best, node):
+        if node.marked and not node.foreign and (node.density >= least > 0 or 2 * node.heads >= node.chars) and _holds(best, node):
             node.marked = False
     parts: list[str | None] = []
 
@@ -182,7 +191,11 @@ def _densest(nodes: list[Node], sums: dict[int, float]) -> Node:
     if whole:
         inner = [max((n for n in whole if n.tag == tag), key=lambda n: n.chars - n.links, default=None) for tag in ("article", "main")]
     else:
-        inner = [max((n for n in nodes if not n.apart and not n.marked), key=lambda n: sums[id(n)])]
+        foreign: set[int] = set()
+        for node in nodes:  # parents come first
+            if node.foreign or id(node.parent) in foreign:
+                foreign.add(id(node))
+        inner = [max((n for n in nodes if not n.apart and not n.marked), key=lambda n: (id(n) not in foreign and n.chars > 0, sums[id(n)]))]
     for node in inner:
         while node is not None:
             node.marked, node = False, node.parent

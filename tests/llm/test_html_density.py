@@ -1,5 +1,7 @@
 """Main text of small made-up pages."""
 
+import pytest
+
 from ledgerline.llm.html_density import main_text
 
 TEXT = "The river rose for three days and then fell as quickly as it had come, leaving mud on every field below the mill. "
@@ -27,3 +29,20 @@ def test_an_article_in_sections_is_kept_whole():
     text = TEXT.strip()
     assert main_text(page).split("\n") == ["High water", " ".join([text] * 3), " ".join([text] * 3), "Later", "Bare words.", "Short.", "Also short.",
                                            " ".join([text] * 2)]
+
+
+@pytest.mark.parametrize("holder", ["article", "main", "div"])
+@pytest.mark.parametrize("label", ["class='comments'", "id='comment-list'", "class='ad sponsored'", "role='alert'", "class='cookie-notice notice'"])
+def test_long_comments_adverts_and_notices_go(holder, label):
+    other = f"<section {label}><div><p>{TEXT.upper() * 4}</p><p>{TEXT.upper() * 4}</p></div></section>"
+    page = (f"<body><ul><li><a href='/'>Home</a></li></ul><{holder}><h1 id='ads-and-comments'>On ads</h1><p>{TEXT * 2}</p>{other}<p>{TEXT * 2}</p>"
+            f"</{holder}></body>")
+    assert main_text(page).split("\n") == ["On ads", " ".join([TEXT.strip()] * 2), " ".join([TEXT.strip()] * 2)]
+    beside = f"<body><main><article><p>{TEXT * 2}</p></article>{other}</main></body>"
+    assert main_text(beside) == " ".join([TEXT.strip()] * 2)
+
+
+def test_formulas_are_text():
+    formula = ("<math><semantics><mrow><mi>x</mi><mo>=</mo><msup><mi>y</mi><mn>2</mn></msup></mrow>"
+               "<annotation encoding='application/x-tex'>x=y^2</annotation></semantics></math>")
+    assert main_text(f"<body><article><p>{TEXT}Then {formula} holds.</p></article></body>") == f"{TEXT}Then x=y2 holds."
