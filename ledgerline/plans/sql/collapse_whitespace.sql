@@ -1,2 +1,2 @@
 -- Customer names and addresses with white space squeezed.
-SELECT file_name, line_no, regexp_replace(regexp_replace((CASE WHEN name IN ('', 'NA', 'N/A', 'n/a', 'NULL', 'null', 'NaN', 'nan', 'None', '<NA>', '#N/A') THEN NULL ELSE name END), '[\t\n\x0b\x0c\r\x1c-\x20\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+', ' ', 'g'), '^[\t\n\x0b\x0c\r\x1c-\x20\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+|[\t\n\x0b\x0c\r\x1c-\x20\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+$', '', 'g') AS name, regexp_replace(regexp_replace((CASE WHEN address IN ('', 'NA', 'N/A', 'n/a', 'NULL', 'null', 'NaN', 'nan', 'None', '<NA>', '#N/A') THEN NULL ELSE address END), '[\t\n\x0b\x0c\r\x1c-\x20\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+', ' ', 'g'), '^[\t\n\x0b\x0c\r\x1c-\x20\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+|[\t\n\x0b\x0c\r\x1c-\x20\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+$', '', 'g') AS address FROM customer_feed
+SELECT file_name, line_no, regexp_replace(regexp_replace((CASE WHEN name IN {{null_tokens}} THEN NULL ELSE name END), '{{white_space}}+', ' ', 'g'), '^{{white_space}}+|{{white_space}}+$', '', 'g') AS name, regexp_replace(regexp_replace((CASE WHEN address IN {{null_tokens}} THEN NULL ELSE address END), '{{white_space}}+', ' ', 'g'), '^{{white_space}}+|{{white_space}}+$', '', 'g') AS address FROM customer_feed

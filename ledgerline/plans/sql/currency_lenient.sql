@@ -1,2 +1,2 @@
 -- Transaction currencies, lenient profile.
-SELECT file_name, line_no, (CASE WHEN (CASE WHEN currency IN ('', 'NA', 'N/A', 'n/a', 'NULL', 'null', 'NaN', 'nan', 'None', '<NA>', '#N/A') THEN NULL ELSE currency END) IS NULL OR regexp_replace((CASE WHEN currency IN ('', 'NA', 'N/A', 'n/a', 'NULL', 'null', 'NaN', 'nan', 'None', '<NA>', '#N/A') THEN NULL ELSE currency END), '^[\t\n\x0b\x0c\r\x1c-\x20\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+|[\t\n\x0b\x0c\r\x1c-\x20\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+$', '', 'g') = '' THEN 'USD' ELSE nullif(replace(replace(upper((CASE WHEN currency IN ('', 'NA', 'N/A', 'n/a', 'NULL', 'null', 'NaN', 'nan', 'None', '<NA>', '#N/A') THEN NULL ELSE currency END)), '$', ''), ' ', ''), '') END) AS currency FROM txn_feed
+SELECT file_name, line_no, (CASE WHEN (CASE WHEN currency IN {{null_tokens}} THEN NULL ELSE currency END) IS NULL OR regexp_replace((CASE WHEN currency IN {{null_tokens}} THEN NULL ELSE currency END), '^{{white_space}}+|{{white_space}}+$', '', 'g') = '' THEN 'USD' ELSE nullif(replace(replace(upper((CASE WHEN currency IN {{null_tokens}} THEN NULL ELSE currency END)), '$', ''), ' ', ''), '') END) AS currency FROM txn_feed

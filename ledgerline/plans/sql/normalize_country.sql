@@ -1,2 +1,2 @@
 -- Countries with every United States spelling turned into USA.
-SELECT file_name, line_no, (CASE WHEN replace(lower(regexp_replace((CASE WHEN country IN ('', 'NA', 'N/A', 'n/a', 'NULL', 'null', 'NaN', 'nan', 'None', '<NA>', '#N/A') THEN NULL ELSE country END), '^[\t\n\x0b\x0c\r\x1c-\x20\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+|[\t\n\x0b\x0c\r\x1c-\x20\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+$', '', 'g')), '.', '') IN ('usa', 'us', 'united states', 'u s a') THEN 'USA' ELSE regexp_replace((CASE WHEN country IN ('', 'NA', 'N/A', 'n/a', 'NULL', 'null', 'NaN', 'nan', 'None', '<NA>', '#N/A') THEN NULL ELSE country END), '^[\t\n\x0b\x0c\r\x1c-\x20\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+|[\t\n\x0b\x0c\r\x1c-\x20\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+$', '', 'g') END) AS country FROM customer_feed
+SELECT file_name, line_no, (CASE WHEN replace(lower(regexp_replace((CASE WHEN country IN {{null_tokens}} THEN NULL ELSE country END), '^{{white_space}}+|{{white_space}}+$', '', 'g')), '.', '') IN ('usa', 'us', 'united states', 'u s a') THEN 'USA' ELSE regexp_replace((CASE WHEN country IN {{null_tokens}} THEN NULL ELSE country END), '^{{white_space}}+|{{white_space}}+$', '', 'g') END) AS country FROM customer_feed

@@ -1,2 +1,2 @@
 -- E-mail addresses stripped and lower-cased.
-SELECT file_name, line_no, lower(regexp_replace((CASE WHEN email IN ('', 'NA', 'N/A', 'n/a', 'NULL', 'null', 'NaN', 'nan', 'None', '<NA>', '#N/A') THEN NULL ELSE email END), '^[\t\n\x0b\x0c\r\x1c-\x20\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+|[\t\n\x0b\x0c\r\x1c-\x20\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+$', '', 'g')) AS email FROM customer_feed
+SELECT file_name, line_no, lower(regexp_replace((CASE WHEN email IN {{null_tokens}} THEN NULL ELSE email END), '^{{white_space}}+|{{white_space}}+$', '', 'g')) AS email FROM customer_feed

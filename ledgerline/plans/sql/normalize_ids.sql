@@ -1,2 +1,2 @@
 -- Transaction and account ids of the transaction feed, stripped and upper-cased.
-SELECT file_name, line_no, upper(regexp_replace((CASE WHEN txn_id IN ('', 'NA', 'N/A', 'n/a', 'NULL', 'null', 'NaN', 'nan', 'None', '<NA>', '#N/A') THEN NULL ELSE txn_id END), '^[\t\n\x0b\x0c\r\x1c-\x20\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+|[\t\n\x0b\x0c\r\x1c-\x20\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+$', '', 'g')) AS txn_id, upper(regexp_replace((CASE WHEN src_account_id IN ('', 'NA', 'N/A', 'n/a', 'NULL', 'null', 'NaN', 'nan', 'None', '<NA>', '#N/A') THEN NULL ELSE src_account_id END), '^[\t\n\x0b\x0c\r\x1c-\x20\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+|[\t\n\x0b\x0c\r\x1c-\x20\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+$', '', 'g')) AS src_account_id, upper(regexp_replace((CASE WHEN dst_account_id IN ('', 'NA', 'N/A', 'n/a', 'NULL', 'null', 'NaN', 'nan', 'None', '<NA>', '#N/A') THEN NULL ELSE dst_account_id END), '^[\t\n\x0b\x0c\r\x1c-\x20\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+|[\t\n\x0b\x0c\r\x1c-\x20\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+$', '', 'g')) AS dst_account_id FROM txn_feed
+SELECT file_name, line_no, upper(regexp_replace((CASE WHEN txn_id IN {{null_tokens}} THEN NULL ELSE txn_id END), '^{{white_space}}+|{{white_space}}+$', '', 'g')) AS txn_id, upper(regexp_replace((CASE WHEN src_account_id IN {{null_tokens}} THEN NULL ELSE src_account_id END), '^{{white_space}}+|{{white_space}}+$', '', 'g')) AS src_account_id, upper(regexp_replace((CASE WHEN dst_account_id IN {{null_tokens}} THEN NULL ELSE dst_account_id END), '^{{white_space}}+|{{white_space}}+$', '', 'g')) AS dst_account_id FROM txn_feed

@@ -54,6 +54,12 @@ def test_existence_rules(spark):
     assert g.duplicate_keys(graph.nodes()).count() == 0
 
 
+def test_repeated_keys_are_reported(spark):
+    nodes = {"Branch": spark.createDataFrame([("B-1",), ("B-2",), ("B-1",), ("B-1",)], "branch_id string"),
+             "Channel": spark.createDataFrame([("ATM",), ("B-1",)], "channel string")}
+    assert [tuple(r) for r in g.duplicate_keys(nodes).collect()] == [("Branch", "B-1", 3)]
+
+
 def test_reports(spark):
     graph = build(spark)
     assert keys(g.accounts_per_customer(graph), "customer_id", "accounts_owned") == [("C-1", 3), ("C-2", 1)]

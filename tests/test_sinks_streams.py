@@ -76,6 +76,9 @@ def test_streaming_upsert_restart_equals_one_run(spark, tmp_path):
     assert rows_of(stepped.table("daily_summary")) == rows_of(at_once.table("daily_summary"))
     amounts = {r.txn_id: str(r.amount) for r in stepped.table("fact_txn").collect()}
     assert amounts == {"T-1": "3.00", "T-2": "4.00", "T-3": "None", "T-4": "5.00", "T-9": "None"}
+    # Three batches came, and two of them touch the same month; the run rewrote it once.
+    months = [e.part for e in at_once.entries() if e.table_name == "fact_txn" and e.location and "changes" not in e.location and e.part]
+    assert len(months) == len(set(months)) > 0
 
 
 def test_alerts_do_not_depend_on_batches_or_restarts(spark, tmp_path):
