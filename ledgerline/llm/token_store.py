@@ -137,6 +137,11 @@ class WordCache:
         return [b"".join(map(known.__getitem__, line)) for line in lines]
 
 
+def _files(folder: str) -> tuple[FileSystem, str]:
+    """The file system of a folder, and its path there. Arrow knows the object stores by one name only."""
+    return FileSystem.from_uri(re.sub("^s3[an]:", "s3:", folder))
+
+
 def write_tokens(spark: SparkSession, docs: DataFrame, tokenizer: str, folder: str, end_id: int = END_ID) -> DataFrame:
     """Encode ``docs(doc_id, text)`` into files below ``folder``; a row ``(file, path, tokens)`` for each.
 
@@ -152,7 +157,7 @@ def write_tokens(spark: SparkSession, docs: DataFrame, tokenizer: str, folder: s
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
         task = TaskContext.get()
-        store, base = FileSystem.from_uri(folder)
+        store, base = _files(folder)
         name, trial = f"{base}/tokens-{task.partitionId():06d}", f"{base}/.trial-{task.taskAttemptId()}"
         cache, sizes, ids, nulls = WordCache(Tokenizer.from_str(spec), width), [], [], 0
         with store.open_output_stream(trial) as out:
@@ -184,7 +189,7 @@ def read_tokens(files: DataFrame, folder: str) -> DataFrame:
     before = F.coalesce(F.sum("tokens").over(Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, _ = FileSystem.from_uri(folder)
+        store, _ = _files(folder)
         for batch in batches:
             for path, base in zip(batch.column("path").to_pylist(), batch.column("before").to_pylist(), strict=True):
                 with store.open_input_file(path) as file:
