@@ -23,7 +23,7 @@ def materialize(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     recomputing the plan, and a lost executor does not force a recomputation from the feeds.
     """
     write_parquet(df, path)
-    return spark.read.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)  # known, so no file is opened to find out
 
 
 def write_dated_batches(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:

@@ -24,6 +24,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from ledgerline.operators.partitions import in_months, txn_month
 from ledgerline.sources.schemas import APPLIED_FILES, MANIFEST, TABLE_SCHEMAS
@@ -48,11 +49,9 @@ def part_name(value: Column) -> Column:
     return F.coalesce(value.cast("string"), F.lit(NO_PART))
 
 
-def _with_columns(df: DataFrame, extra: list[str]) -> DataFrame:
-    for c in extra:
-        if c not in df.columns:
-            df = df.withColumn(c, F.lit(None).cast("string" if c.endswith("file") else "long"))
-    return df
+def _fields(names: list[str]) -> list[StructField]:
+    """Bookkeeping columns: names of files, and numbers."""
+    return [StructField(c, StringType() if c.endswith("file") else LongType()) for c in names]
 
 
 @dataclass
@@ -146,7 +145,7 @@ class WarehouseStore(VersionedStore):
         wholes = [e for e in entries if e.part is None]
         base_version = wholes[-1].version if wholes else -1
         base = self.spark.read.parquet(wholes[-1].location) if wholes else self.spark.createDataFrame([], schema)
-        base = _with_columns(base, extra)
+        base = base.withColumns({f.name: F.lit(None).cast(f.dataType) for f in _fields(extra) if f.name not in base.columns})
         overrides = {e.part: e for e in entries if e.part is not None and e.version > base_version}
         if parts is not None:
             overrides, base = ({p: e for p, e in overrides.items() if p in parts},
@@ -159,7 +158,8 @@ class WarehouseStore(VersionedStore):
             if e.location is not None:
                 by_place.setdefault(e.location, []).append(part)
         for place, held in sorted(by_place.items()):
-            rows = _with_columns(self.spark.read.parquet(place), extra)
+            rows = self.spark.read.schema(StructType([*schema.fields, *_fields(extra),
+                                                      StructField(PART_COLUMN[name], StringType())])).parquet(place)
             found.append(rows.where(part_name(F.col(PART_COLUMN[name])).isin(held)).select(*cols))
         return reduce(DataFrame.unionByName, found)
 
