@@ -29,7 +29,7 @@ def alert_batch(spark: SparkSession, rows: DataFrame, batch_id: int, blocked: Da
 
     A transaction that an earlier batch reported from an earlier line raises no alert.
     """
-    rows = clean_per_file(rows.drop("_delivery").distinct()).where("txn_id is not null")
+    rows = clean_per_file(rows).where("txn_id is not null")
     for end in ("src", "dst"):
         marked = blocked.select(F.col("account_id").alias(f"{end}_account_id"), F.lit(True).alias(f"{end}_blocked"))
         rows = rows.join(marked, f"{end}_account_id", "left").fillna(False, [f"{end}_blocked"])
