@@ -1,9 +1,10 @@
 """Structured Streaming over a landing folder of transaction files.
 
-A landed file is one Parquet file of feed rows (``file_name``, ``line_no`` and the eight text
-fields). The file source hands each new file to one micro-batch exactly once (its offsets live in
-the checkpoint); ``foreachBatch`` then applies the batch idempotently, keyed by the batch id, so a
-batch replayed after a failure overwrites its own output instead of adding to it.
+A landed file is a Parquet file of feed rows (``file_name``, ``line_no`` and the eight text
+fields); it may hold several delivered files, each whole. The file source hands each new file to one
+micro-batch exactly once (its offsets live in the checkpoint); ``foreachBatch`` then applies the batch
+idempotently, keyed by the batch id, so a batch replayed after a failure overwrites its own output
+instead of adding to it.
 
 A file *name* is processed once even when it is delivered twice: within a batch one delivery
 per name is kept, and names recorded by earlier batches are skipped. No watermark is used:
@@ -69,7 +70,8 @@ def ingest_batch(spark: SparkSession, rows: DataFrame, batch_id: int, landing_fi
     cleaned = clean_per_file(fresh)
     batches = file_batches(landing_files).select("file_name", "batch_date")
     dated = cleaned.join(batches, "file_name", "left")
-    (dated.select("file_name", "line_no", "batch_date", *clean.TXN_COLS)
+    # Without the hint each task would write a file of its own for every date.
+    (dated.select("file_name", "line_no", "batch_date", *clean.TXN_COLS).hint("rebalance", "batch_date")
      .write.mode("overwrite").partitionBy("batch_date").parquet(f"{out_dir}/batch_id={batch_id}"))
     (fresh.select("file_name").distinct().withColumn("batch_id", F.lit(batch_id))
      .write.mode("overwrite").parquet(f"{state_dir}/processed/b={batch_id}"))

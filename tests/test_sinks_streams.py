@@ -107,3 +107,16 @@ def test_ingested_files_are_archived(spark, tmp_path):
     assert {"delivery=f1"} <= {f.parent.name for f in archive.rglob("*.parquet")}
     assert not list((landing / "delivery=f1").glob("*.parquet"))
     assert ingest.ingested(spark, str(tmp_path / "clean")).count() == 6
+
+
+def test_a_batch_writes_each_date_once(spark, tmp_path):
+    names = [f"f{i}" for i in range(12)]
+    files = spark.createDataFrame([(n, "txn", dt.date(2021, 5, 1 + i % 3)) for i, n in enumerate(names)], "file_name string, entity string, batch_date date")
+    spark.createDataFrame([txn(n, line, f"T-{n}-{line}", "1.00") for n in names for line in range(2, 22)], FEED).write.parquet(str(tmp_path / "landing"))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # as with more rows than one task takes
+    try:
+        ingest.start_ingest(spark, str(tmp_path / "landing"), files, str(tmp_path / "clean"), str(tmp_path / "state")).awaitTermination()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert ingest.ingested(spark, str(tmp_path / "clean")).count() == 240
+    assert len(list((tmp_path / "clean").rglob("*.parquet"))) == 3
