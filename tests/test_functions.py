@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerline import functions as L
+from ledgerline.functions import text
 
 
 def apply(spark, fn, values, kind="string"):
@@ -82,3 +83,10 @@ def test_birth_dates(spark):
 def test_times(spark, text, lenient, utc):
     assert apply(spark, L.timestamp_lenient, [text]) == [lenient]
     assert apply(spark, L.timestamp_utc, [text]) == [utc]
+
+
+def test_strip_removes_what_python_strips_without_a_regular_expression(spark):
+    every = [chr(i) for i in range(1, 0x10000) if not 0xD800 <= i < 0xE000]
+    texts = spark.createDataFrame([(f"{c}a{c}b{c}",) for c in every], "t string").select("t", text.strip("t").alias("out"))
+    assert [r for r in texts.collect() if r["out"] != r["t"].strip()] == []
+    assert "regexp" not in texts._jdf.queryExecution().toString().lower()
