@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import replace
 from functools import reduce
 
@@ -18,14 +19,15 @@ from ledgerline.sources.sinks import materialize
 from ledgerline.sources.tables import read_table
 
 
-def graph_of_warehouse(customers: DataFrame, accounts: DataFrame, txns: DataFrame) -> g.PropertyGraph:
-    """The graph of the stored dimension and fact tables, whose keys are unique."""
+def graph_of_warehouse(customers: DataFrame, accounts: DataFrame, txns: DataFrame,
+                       stage: Callable[[DataFrame], DataFrame] | None = None) -> g.PropertyGraph:
+    """The graph of the stored dimension and fact tables, whose keys are unique; ``stage`` as in ``build_graph``."""
     at = [F.lit("").alias("file_name"), F.lit(0).cast("long").alias("line_no")]
     customers = customers.select("customer_id", "name", "dob", F.col("kyc").alias("kyc_status"), "email",
                                  F.concat(F.lit("+"), F.col("phone").cast("string")).alias("phone"), "address", "country")
     txns = txns.select(*at, "txn_id", "src_account_id", F.col("dest_account_id").alias("dst_account_id"), "amount",
                        "currency", "channel", F.col("timestamp").alias("ts"), "status")
-    return g.build_graph(customers, accounts.select(*at, *accounts.columns), txns)
+    return g.build_graph(customers, accounts.select(*at, *accounts.columns), txns, stage=stage)
 
 
 def rows_of(graph: g.PropertyGraph) -> DataFrame:
@@ -55,7 +57,8 @@ def open_graph(spark: SparkSession, root: str, customers: DataFrame, accounts: D
     """The graph stored below ``root``; one that does not exist yet starts from the warehouse tables."""
     store = GraphStore(spark, root)
     if store.version() < 0:
-        store.add(graph_of_warehouse(customers, accounts, txns))
+        store.add(graph_of_warehouse(customers, accounts, txns,
+                                     stage=lambda between: materialize(spark, between, f"{store.root}/staging/between_accounts")))
     return store
 
 

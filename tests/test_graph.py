@@ -3,6 +3,7 @@ import datetime as dt
 
 from ledgerline.operators import graph as g
 from ledgerline.operators import clean
+from ledgerline.sources.sinks import materialize
 from ledgerline.sources.tables import feed_rows
 
 ACCOUNT = ("file_name string, line_no long, account_id string, customer_id string, type string, currency string, "
@@ -13,7 +14,7 @@ CUSTOMER = ("file_name string, line_no long, customer_id string, name string, do
             "email string, phone string, address string, country string")
 
 
-def build(spark):
+def build(spark, stage=None):
     # made-up feeds for the test
     customers = spark.createDataFrame([("c", 2, "C-1", "ann", None, None, None, None, None, "USA"),
                                        ("c", 3, "C-2", "bob", None, None, None, None, None, "Peru")], CUSTOMER)
@@ -30,7 +31,7 @@ def build(spark):
         ("t", 5, "T-3", "A-3", "A-1", None, "EUR", "POS", "2021-02-01T00:00:00", "ok")], TXN)
     return g.build_graph(clean.clean_customers(feed_rows(customers, "customer")),
                          clean.clean_accounts_lenient(feed_rows(accounts, "account")),
-                         clean.clean_transactions_lenient(feed_rows(txns, "txn")))
+                         clean.clean_transactions_lenient(feed_rows(txns, "txn")), stage=stage)
 
 
 def keys(df, *cols):
@@ -54,6 +55,20 @@ def test_existence_rules(spark):
     assert g.duplicate_keys(graph.nodes()).count() == 0
 
 
+def test_only_repeated_transactions_are_grouped_again(spark, tmp_path):
+    staged = []
+
+    def stage(rows):
+        staged.append(materialize(spark, rows, str(tmp_path / "between")))
+        return staged[0]
+
+    plain, graph = build(spark), build(spark, stage)
+    assert {(r["txn_id"], r["_repeated"]) for r in staged[0].collect()} == {("T-1", True), ("T-3", False)}
+    tables = lambda of: {**of.nodes(), **of.edges()}
+    for name, rows in tables(plain).items():
+        assert sorted(map(repr, rows.collect())) == sorted(map(repr, tables(graph)[name].collect())), name
+
+
 def test_repeated_keys_are_reported(spark):
     nodes = {"Branch": spark.createDataFrame([("B-1",), ("B-2",), ("B-1",), ("B-1",)], "branch_id string"),
              "Channel": spark.createDataFrame([("ATM",), ("B-1",)], "channel string")}
