@@ -9,4 +9,4 @@ def bytes_of(spark, key):
 def test_jobs_compile_what_they_generate_and_read_small_splits(spark):
     session.configure(spark)
     assert int(spark.conf.get("spark.sql.codegen.hugeMethodLimit")) <= 8000
-    assert bytes_of(spark, "spark.sql.files.maxPartitionBytes") <= 32 << 20
+    assert bytes_of(spark, "spark.sql.files.maxPartitionBytes") <= 8 << 20
