@@ -1,4 +1,5 @@
 """Cleaners checked against brute-force Python over small rows built here (odd rows included)."""
+import re
 from collections import defaultdict
 
 from pyspark.sql import functions as F
@@ -94,3 +95,13 @@ def test_strict_cascade_drops_dependants(spark):
     assert [r.opened_at for r in a.where(F.col("account_id") == "A-2").collect()] == [None]
     rows = t.collect()
     assert [(r.txn_id, r.currency, str(r.ts)) for r in rows] == [("T-1", "USD", "2020-12-31 23:00:00")]
+
+
+def test_cleaning_of_transactions_compiles_and_builds_no_lists(spark, capsys):
+    feed = feed_rows(spark.createDataFrame([], TXN), "txn")
+    for strict in (False, True):
+        clean.standardize_transactions(feed, strict).explain("codegen")
+        code = capsys.readouterr().out
+        sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", code)]
+        assert sizes and max(sizes) < 8000  # the JVM never compiles longer methods
+        assert "regexp_extract_all" not in code  # a list of numbers for every row took most of the time
