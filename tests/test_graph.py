@@ -69,6 +69,22 @@ def test_only_repeated_transactions_are_grouped_again(spark, tmp_path):
         assert sorted(map(repr, rows.collect())) == sorted(map(repr, tables(graph)[name].collect())), name
 
 
+def test_single_transactions_are_not_looked_up_again(spark, tmp_path):
+    # made-up feeds for the test
+    customers = spark.createDataFrame([("c", 2, "C-1", *[None] * 7)], CUSTOMER)
+    accounts = spark.createDataFrame([("a", 2, "A-1", "C-1", None, "USD", *[None] * 4), ("a", 3, "A-2", "C-1", None, "EUR", *[None] * 4)], ACCOUNT)
+    txns = spark.createDataFrame([("t", 2, "T-1", "A-1", "A-2", "1", "USD", "ATM", None, None), ("t", 3, "T-1", "A-1", "A-404", "1", "EUR", "WEB", None, None),
+                                  ("t", 4, "T-2", "A-1", "A-2", "1", "USD", "POS", None, None), ("t", 5, "T-3", "A-1", "A-404", "1", "USD", "POS", None, None)], TXN)
+    feeds = [feed_rows(df, name) for df, name in ((customers, "customer"), (accounts, "account"), (txns, "txn"))]
+    graph = g.build_graph(clean.clean_customers(feeds[0]), clean.clean_accounts_lenient(feeds[1]), clean.clean_transactions_lenient(feeds[2]),
+                          stage=lambda rows: materialize(spark, rows, str(tmp_path / "between")))
+    # A further row of an existing transaction counts, also where its own accounts do not exist.
+    assert keys(graph.via_channel, "txn_id", "channel") == [("T-1", "ATM"), ("T-1", "WEB"), ("T-2", "POS")]
+    assert keys(graph.denominated_in, "txn_id", "currency") == [("T-1", "EUR"), ("T-1", "USD"), ("T-2", "USD")]
+    # Only further rows are grouped, so rows of single transactions come straight from the staged ones.
+    assert "Union" in graph.via_channel._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_repeated_keys_are_reported(spark):
     nodes = {"Branch": spark.createDataFrame([("B-1",), ("B-2",), ("B-1",), ("B-1",)], "branch_id string"),
              "Channel": spark.createDataFrame([("ATM",), ("B-1",)], "channel string")}
